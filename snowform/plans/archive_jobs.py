@@ -25,14 +25,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def archive_flat(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
+def archive_flat(
+    spark: SparkSession, root: str, extra: tuple[str, ...] = (), with_null_parent: bool = False
+) -> DataFrame:
     """Flat archive records; page copies are still present (harmless for keys)."""
-    return flatten_archive(read_archive(spark, table_path(root, "profile_records")), extra)
+    return flatten_archive(
+        read_archive(spark, table_path(root, "profile_records")), extra, with_null_parent
+    )
 
 
-def archive_staged(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
+def archive_staged(
+    spark: SparkSession, root: str, extra: tuple[str, ...] = (), with_null_parent: bool = False
+) -> DataFrame:
     """Flat archive records, one row per seq."""
-    return stage_archive(read_archive(spark, table_path(root, "profile_records")), extra)
+    return stage_archive(
+        read_archive(spark, table_path(root, "profile_records")), extra, with_null_parent
+    )
 
 
 def shared_input(df: DataFrame) -> DataFrame:
@@ -149,7 +157,7 @@ def user_table_street(spark: SparkSession, root: str) -> DataFrame:
 def normalize_users(spark: SparkSession, root: str) -> DataFrame:
     """All seven tables from one shared staged input, joined back per user."""
     flat = shared_input(archive_flat(spark, root))
-    tables = N.build_tables(flat, "full")
+    tables = N.build_tables(flat, "full", stage=N.checkpointed)
     return N.join_back(tables)
 
 

@@ -14,7 +14,7 @@ than the record table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -67,27 +67,39 @@ class KeyedTables:
         }
 
 
-def key_location(flat: DataFrame, order_col: str = "seq") -> dict[str, DataFrame]:
-    """Keyed country, state, city and address members with parent ids."""
-    address_m = first_seen(flat, ADDRESS.key, order_col)
+Stage = Callable[[DataFrame], DataFrame]
+
+
+def _same(df: DataFrame) -> DataFrame:
+    return df
+
+
+def key_location(flat: DataFrame, order_col: str = "seq", stage: Stage = _same) -> dict[str, DataFrame]:
+    """Keyed country, state, city and address members with parent ids.
+
+    ``stage`` is applied to every keyed level as soon as it is built, parents
+    first; a job that reuses the levels passes a materialising step so each
+    level is computed once.
+    """
+    address_m = stage(first_seen(flat, ADDRESS.key, order_col))
     city_m = first_seen(address_m, CITY.key, "first_seq")
     state_m = first_seen(city_m, STATE.key, "first_seq")
     country_m = first_seen(state_m, COUNTRY.key, "first_seq")
 
-    country = dense_ids(country_m, COUNTRY.id_col)
-    state = lookup_id(dense_ids(state_m, STATE.id_col), country, STATE.parent_key, COUNTRY.id_col)
-    city = lookup_id(dense_ids(city_m, CITY.id_col), state, CITY.parent_key, STATE.id_col)
-    address = lookup_id(
+    country = stage(dense_ids(country_m, COUNTRY.id_col))
+    state = stage(lookup_id(dense_ids(state_m, STATE.id_col), country, STATE.parent_key, COUNTRY.id_col))
+    city = stage(lookup_id(dense_ids(city_m, CITY.id_col), state, CITY.parent_key, STATE.id_col))
+    address = stage(lookup_id(
         dense_ids(address_m, ADDRESS.id_col), city, ADDRESS.parent_key, CITY.id_col
-    )
+    ))
     return {"country": country, "state": state, "city": city, "address": address}
 
 
-def key_attributes(flat: DataFrame, order_col: str = "seq") -> dict[str, DataFrame]:
+def key_attributes(flat: DataFrame, order_col: str = "seq", stage: Stage = _same) -> dict[str, DataFrame]:
     """Keyed gender and title members."""
     return {
-        "gender": dense_ids(first_seen(flat, GENDER.key, order_col), GENDER.id_col),
-        "title": dense_ids(first_seen(flat, TITLE.key, order_col), TITLE.id_col),
+        "gender": stage(dense_ids(first_seen(flat, GENDER.key, order_col), GENDER.id_col)),
+        "title": stage(dense_ids(first_seen(flat, TITLE.key, order_col), TITLE.id_col)),
     }
 
 
@@ -119,17 +131,35 @@ def key_users(
     return null_safe_join(users, address, STREET_FIELDS, keep=[ADDRESS.id_col])
 
 
-def key_all(flat: DataFrame, address_match: str = "full", order_col: str = "seq") -> KeyedTables:
-    """Keyed members of all seven tables from one flat input."""
-    loc = key_location(flat, order_col)
-    attrs = key_attributes(flat, order_col)
-    users = key_users(flat, attrs["gender"], attrs["title"], loc["address"], address_match, order_col)
+def key_all(
+    flat: DataFrame, address_match: str = "full", order_col: str = "seq", stage: Stage = _same
+) -> KeyedTables:
+    """Keyed members of all seven tables from one flat input, parents first."""
+    loc = key_location(flat, order_col, stage)
+    attrs = key_attributes(flat, order_col, stage)
+    users = stage(
+        key_users(flat, attrs["gender"], attrs["title"], loc["address"], address_match, order_col)
+    )
     return KeyedTables(users=users, address_match=address_match, **loc, **attrs)
 
 
-def build_tables(flat: DataFrame, address_match: str = "full", order_col: str = "seq") -> dict[str, DataFrame]:
+def build_tables(
+    flat: DataFrame, address_match: str = "full", order_col: str = "seq", stage: Stage = _same
+) -> dict[str, DataFrame]:
     """The seven published tables, keyed from one flat input."""
-    return key_all(flat, address_match, order_col).outputs()
+    return key_all(flat, address_match, order_col, stage).outputs()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder (eagerly).
+
+    Used as ``stage`` by jobs that read the keyed levels several times: the
+    level is computed once, and a lost executor is recovered from storage.
+    """
+    from snowform.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 # Output projections -------------------------------------------------------

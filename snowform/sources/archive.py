@@ -23,7 +23,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def flatten_archive(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def flatten_archive(
+    records: DataFrame, extra: tuple[str, ...] = (), with_null_parent: bool = False
+) -> DataFrame:
     """One row per archive row: seq, page_id, pos and the 17 fields as text.
 
     A leaf under a null parent struct is null.  ``extra`` names further
@@ -38,10 +40,12 @@ def flatten_archive(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
     ]
     cols += [F.col(c) for c in extra]
     cols += [F.col(PATH_OF[f]).cast("string").alias(f) for f in FLAT_FIELDS]
+    if with_null_parent:
+        cols.append(null_parent_flag().alias("null_parent"))
     return records.select(*cols)
 
 
-def null_parent_flag(records: DataFrame | None = None):
+def null_parent_flag():
     """Column that is true when a required parent object of a record is null."""
     cond = None
     for p in REQUIRED_PARENTS:
@@ -50,14 +54,16 @@ def null_parent_flag(records: DataFrame | None = None):
     return cond
 
 
-def stage_archive(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def stage_archive(
+    records: DataFrame, extra: tuple[str, ...] = (), with_null_parent: bool = False
+) -> DataFrame:
     """Flatten and keep one row per seq.
 
     Rows equal in (page_id, pos) are identical copies of a page that landed
     twice, so any one of them represents the record.  The deduplication is a
     single hash shuffle on seq.
     """
-    return flatten_archive(records, extra).dropDuplicates(["seq"])
+    return flatten_archive(records, extra, with_null_parent).dropDuplicates(["seq"])
 
 
 def staging_output(staged: DataFrame) -> DataFrame:
