@@ -42,6 +42,7 @@ def rule_flags(flat: DataFrame, fields: Iterable[str] = FLAT_FIELDS) -> DataFram
     by_rule: dict[str, F.Column] = {}
     for f in fields:
         rule, broken = field_rule(f)
+        broken = F.coalesce(broken, F.lit(False))
         by_rule[rule] = broken if rule not in by_rule else (by_rule[rule] | broken)
     return flat.withColumns({f"_breaks_{r}": v for r, v in by_rule.items()})
 
@@ -59,14 +60,13 @@ def column_type_violations(
     entries = []
     for f in fields:
         rule, broken = field_rule(f)
-        entries.append(
-            F.when(broken, F.struct(F.lit(f).alias("field"), F.lit(rule).alias("rule")))
-        )
-    arr = F.filter(F.array(*entries), lambda x: x.isNotNull())
+        entries.append(F.struct(
+            F.lit(f).alias("field"), F.lit(rule).alias("rule"),
+            F.coalesce(broken, F.lit(False)).alias("broken"),
+        ))
     return (
-        flat.select(*id_cols, arr.alias("_v"))
-        .where(F.size("_v") > 0)
-        .select(*id_cols, F.explode("_v").alias("_e"))
+        flat.select(*id_cols, F.explode(F.array(*entries)).alias("_e"))
+        .where("_e.broken")
         .select(*id_cols, "_e.field", "_e.rule")
     )
 

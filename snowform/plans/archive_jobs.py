@@ -17,7 +17,6 @@ from snowform.operators.keys import dense_ids, first_seen
 from snowform.operators.lookups import lookup_id, null_safe_join
 from snowform.plans import normalize as N
 from snowform.sources.archive import flatten_archive, read_archive, stage_archive, staging_output
-from snowform.session import checkpoint_root
 
 
 def table_path(root: str, name: str) -> str:
@@ -47,10 +46,9 @@ def shared_input(df: DataFrame) -> DataFrame:
     """Materialise a staged input once in the shared checkpoint folder.
 
     Every builder of a run then reads the same rows, and a lost executor is
-    recovered from the checkpoint instead of recomputing from the source.
+    recovered from the written table instead of recomputing from the source.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return N.checkpointed(df)
 
 
 # Staging -------------------------------------------------------------------

@@ -27,32 +27,34 @@ def cut(c: str) -> str:
     return _CUT.format(c=c)
 
 
-def _dim(keys: str) -> str:
-    return (
-        f"SELECT {keys}, min(seq) AS first_seq FROM flat GROUP BY ALL"
-    )
+def _levels(source: str, order: str) -> str:
+    """CTEs numbering the members of every level of ``source`` by ``order``."""
+    def dim(keys: str) -> str:
+        return f"SELECT {keys}, min({order}) AS first_seq FROM {source} GROUP BY ALL"
 
-
-# Dense, first-seen ids of every level, keyed by natural key.
-KEYED_LEVELS = FLAT_RECORDS + f""",
+    return f"""
 gender_k AS (SELECT CAST(row_number() OVER (ORDER BY first_seq) AS INT) AS gender_id, *
-             FROM ({_dim('gender')})),
+             FROM ({dim('gender')})),
 title_k AS (SELECT CAST(row_number() OVER (ORDER BY first_seq) AS INT) AS title_id, *
-            FROM ({_dim('name_title')})),
+            FROM ({dim('name_title')})),
 country_k AS (SELECT CAST(row_number() OVER (ORDER BY first_seq) AS INT) AS country_id, *
-              FROM ({_dim('location_country')})),
+              FROM ({dim('location_country')})),
 state_k AS (SELECT CAST(row_number() OVER (ORDER BY first_seq) AS INT) AS state_id, *
-            FROM ({_dim('location_state, location_country')})),
+            FROM ({dim('location_state, location_country')})),
 city_k AS (SELECT CAST(row_number() OVER (ORDER BY first_seq) AS INT) AS city_id, *
-           FROM ({_dim('location_city, location_state, location_country')})),
+           FROM ({dim('location_city, location_state, location_country')})),
 address_k AS (SELECT CAST(row_number() OVER (ORDER BY first_seq) AS INT) AS address_id, *
-              FROM ({_dim('street_number, street_name, location_postcode, location_city, location_state, location_country')})),
+              FROM ({dim('street_number, street_name, location_postcode, location_city, location_state, location_country')})),
 user_k AS (SELECT CAST(row_number() OVER (ORDER BY first_seq) AS INT) AS user_id, *
-           FROM ({_dim('name_title, name_first, name_last, gender, email, phone, cell, login_username, login_password, dob_date, registered_date, street_number, street_name, location_postcode, location_city, location_state, location_country')})),
+           FROM ({dim('name_title, name_first, name_last, gender, email, phone, cell, login_username, login_password, dob_date, registered_date, street_number, street_name, location_postcode, location_city, location_state, location_country')})),
 street_user_k AS (SELECT CAST(row_number() OVER (ORDER BY first_seq) AS INT) AS user_id, *
-           FROM ({_dim('name_title, name_first, name_last, gender, email, phone, cell, login_username, login_password, dob_date, registered_date, street_number, street_name')}))
+           FROM ({dim('name_title, name_first, name_last, gender, email, phone, cell, login_username, login_password, dob_date, registered_date, street_number, street_name')}))
 """
 
+
+# Dense, first-seen ids of every level, keyed by natural key.
+KEYED_LEVELS = FLAT_RECORDS + "," + _levels("flat", "seq")
+
 STAGING_TABLE = "WITH " + FLAT_RECORDS + """
 SELECT seq, gender, name_title, name_first, name_last,
        TRY_CAST(street_number AS INTEGER) AS street_number, street_name,
@@ -89,7 +91,7 @@ _USER_COLUMNS = f"""u.user_id, u.name_first AS first_name, u.name_last AS last_n
        {cut('u.dob_date')} AS dob_date, {cut('u.registered_date')} AS registered_date,
        g.gender_id, t.title_id, a.address_id"""
 
-USER_TABLE_FULL = "WITH " + KEYED_LEVELS + f"""
+USER_TABLE_FROM_LEVELS = f"""
 SELECT {_USER_COLUMNS}
 FROM user_k u
 JOIN gender_k g ON u.gender IS NOT DISTINCT FROM g.gender
@@ -102,6 +104,8 @@ JOIN address_k a
  AND u.location_state IS NOT DISTINCT FROM a.location_state
  AND u.location_country IS NOT DISTINCT FROM a.location_country"""
 
+USER_TABLE_FULL = "WITH " + KEYED_LEVELS + USER_TABLE_FROM_LEVELS
+
 USER_TABLE_STREET = "WITH " + KEYED_LEVELS + f"""
 SELECT {_USER_COLUMNS}
 FROM street_user_k u

@@ -151,15 +151,20 @@ def build_tables(
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (eagerly).
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder.
 
     Used as ``stage`` by jobs that read the keyed levels several times: the
-    level is computed once, and a lost executor is recovered from storage.
+    level is computed once, its lineage is cut, and a lost executor is
+    recovered from storage.  A written table is used rather than
+    ``DataFrame.checkpoint``, which runs the plan outside whole-stage code
+    generation and was far slower on nested record data.
     """
-    from snowform.session import checkpoint_root
+    from snowform.session import fresh_folder
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_folder(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 # Output projections -------------------------------------------------------

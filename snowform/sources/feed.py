@@ -103,18 +103,29 @@ def flatten_records(records: DataFrame, keep: tuple[str, ...] = ("seq",)) -> Dat
     )
 
 
-def missing_paths(rec: str = "rec") -> Column:
-    """Array of the wanted dotted paths absent from a record."""
-    entries = [F.when(~path_present(rec, p), F.lit(p)) for p in DOTTED_PATHS]
-    return F.filter(F.array(*entries), lambda x: x.isNotNull())
+def any_path_missing(rec: str = "rec") -> Column:
+    """True when any wanted path is absent from a record or under a null parent."""
+    cond = None
+    for p in DOTTED_PATHS:
+        term = ~path_present(rec, p)
+        cond = term if cond is None else (cond | term)
+    return cond
 
 
 def required_path_violations(records: DataFrame) -> DataFrame:
-    """One row per (page_id, pos, path) whose path is absent or under a null parent."""
+    """One row per (page_id, pos, path) whose path is absent or under a null parent.
+
+    Each record is expanded into its 17 (path, present) pairs by a generator
+    and only absent ones are kept; every step stays in generated code.
+    """
+    pairs = F.array(*[
+        F.struct(F.lit(p).alias("path"), path_present("rec", p).alias("present"))
+        for p in DOTTED_PATHS
+    ])
     return (
-        records.select("page_id", "pos", missing_paths().alias("_m"))
-        .where(F.size("_m") > 0)
-        .select("page_id", "pos", F.explode("_m").alias("path"))
+        records.select("page_id", "pos", F.explode(pairs).alias("_p"))
+        .where(~F.col("_p.present"))
+        .select("page_id", "pos", F.col("_p.path").alias("path"))
     )
 
 
