@@ -56,29 +56,35 @@ def dense_ids(
     order_col: str = "first_seq",
     bucket_bits: int = DEFAULT_BUCKET_BITS,
     group_bits: int = DEFAULT_GROUP_BITS,
+    major: Sequence[str] = (),
 ) -> DataFrame:
-    """Prepend ``id_col``: 1..N in ascending ``order_col`` (unique, not null)."""
+    """Prepend ``id_col``: 1..N in ascending (``major``..., ``order_col``).
+
+    ``order_col`` is a long, unique within each ``major`` tuple and never
+    null; ``major`` columns (for example a landing day) sort before it.
+    """
+    major = list(major)
     b = members.withColumn("_bucket", F.shiftright(F.col(order_col), bucket_bits))
     counts = (
-        b.groupBy("_bucket")
+        b.groupBy(*major, "_bucket")
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_group", F.shiftright("_bucket", group_bits))
     )
-    group_totals = counts.groupBy("_group").agg(F.sum("_n").alias("_gn"))
-    over_groups = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, 0)
+    group_totals = counts.groupBy(*major, "_group").agg(F.sum("_n").alias("_gn"))
+    over_groups = Window.orderBy(*major, "_group").rowsBetween(Window.unboundedPreceding, 0)
     group_offsets = group_totals.select(
-        "_group", (F.sum("_gn").over(over_groups) - F.col("_gn")).alias("_goff")
+        *major, "_group", (F.sum("_gn").over(over_groups) - F.col("_gn")).alias("_goff")
     )
     within_group = (
-        Window.partitionBy("_group").orderBy("_bucket")
+        Window.partitionBy(*major, "_group").orderBy("_bucket")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    bucket_offsets = counts.join(group_offsets, "_group").select(
-        "_bucket",
+    bucket_offsets = counts.join(group_offsets, [*major, "_group"]).select(
+        *major, "_bucket",
         (F.col("_goff") + F.sum("_n").over(within_group) - F.col("_n")).alias("_off"),
     )
-    in_bucket = Window.partitionBy("_bucket").orderBy(order_col)
-    numbered = b.join(bucket_offsets, "_bucket").withColumn(
+    in_bucket = Window.partitionBy(*major, "_bucket").orderBy(order_col)
+    numbered = b.join(bucket_offsets, [*major, "_bucket"]).withColumn(
         id_col, (F.col("_off") + F.row_number().over(in_bucket)).cast("int")
     )
     rest = [c for c in members.columns if c != id_col]
