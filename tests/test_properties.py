@@ -93,7 +93,7 @@ def test_schema_drift_matches_a_walk_of_every_record(spark):
     for _, body in best.values():
         try:
             doc = json.loads(body)
-        except ValueError:
+        except (TypeError, ValueError):
             continue
         if not isinstance(doc, dict) or not isinstance(doc.get("results"), list):
             continue
