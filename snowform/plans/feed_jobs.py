@@ -201,3 +201,24 @@ def landing_lag_by_day(spark: SparkSession, root: str) -> DataFrame:
             F.floor(F.max("_lag") / 1_000_000).cast("long").alias("max_lag_seconds"),
         )
     )
+
+
+def fetch_pages_parallel(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Fetch every page of the request log in parallel through the paged source.
+
+    With no network available, the source's file transport replays the
+    recorded page responses, written once per page from the response feed;
+    pages without a recorded response come back as 404 rows and are retried.
+    Returns one raw row per request.
+    """
+    from snowform.session import fresh_folder
+    from snowform.sources.http import read_pages
+
+    out_root = out_root or fresh_folder(spark, "replay")
+    recorded = page_responses(feed(spark, root)).where(F.col("body").isNotNull())
+    recorded.select("page_id", "body").repartition("page_id").write.partitionBy("page_id").text(out_root)
+    bounds = requests(spark, root).agg(F.min("page_id"), F.max("page_id")).first()
+    return read_pages(
+        spark, int(bounds[0]), int(bounds[1]), transport="file", base=out_root,
+        pages_per_partition=8,
+    )
