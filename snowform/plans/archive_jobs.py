@@ -155,7 +155,9 @@ def user_table_street(spark: SparkSession, root: str) -> DataFrame:
 def normalize_users(spark: SparkSession, root: str) -> DataFrame:
     """All seven tables from one shared staged input, joined back per user."""
     flat = shared_input(archive_flat(spark, root))
-    tables = N.build_tables(flat, "full", stage=N.checkpointed)
+    # One action reads every level; Spark reuses each level's exchange, so
+    # the levels themselves need no staging.
+    tables = N.build_tables(flat, "full")
     return N.join_back(tables)
 
 
