@@ -79,8 +79,9 @@ PERSONAL_FIELDS: tuple[str, ...] = (
     "name_title", "name_first", "name_last", "gender", "email", "phone", "cell",
     "login_username", "login_password", "dob_date", "registered_date",
 )
-# A user is distinct on all 17 fields ("full") or, as the original job did,
-# on the personal fields plus street number and name only ("street").
+# A user is distinct on all 17 fields ("full") or, under the street-only rule
+# kept for comparison with loads built that way, on the personal fields plus
+# street number and name only ("street").
 USER_KEY_FULL: tuple[str, ...] = PERSONAL_FIELDS + ADDRESS_FIELDS
 USER_KEY_STREET: tuple[str, ...] = PERSONAL_FIELDS + ("street_number", "street_name")
 STREET_FIELDS: tuple[str, ...] = ("street_number", "street_name")

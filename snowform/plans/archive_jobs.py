@@ -145,7 +145,7 @@ def user_table_full(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_table_street(spark: SparkSession, root: str) -> DataFrame:
-    """Users keyed and matched to addresses the original way (street only).
+    """Users keyed and matched to addresses by street number and name only.
 
     A user repeats once per address sharing its street number and name.
     """

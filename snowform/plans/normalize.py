@@ -117,7 +117,7 @@ def key_users(
     ``"full"``: a user is distinct on all 17 fields and matched to the one
     address with the same six fields.  ``"street"``: a user is distinct on the
     personal fields plus street number and name, and matched to every address
-    with the same street number and name, as the original job did; a street
+    with the same street number and name (the street-only rule); a street
     shared by several addresses then repeats the user.
     """
     if address_match not in ADDRESS_MODES:
