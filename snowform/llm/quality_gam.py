@@ -128,11 +128,12 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 80, pair_rounds: int = 30, p
     if len(y) == 0 or y.min() == y.max():
         return model
     # cut at quantiles of the rows and of the distinct values, so that rare values get bins as well
-    quantiles = np.linspace(0, 1, bins // 2 + 1)[1:-1]
-    model.edges = [
-        np.unique([np.quantile(v, quantiles, method="higher") for v in (x[:, f], np.unique(x[:, f]))])
-        for f in range(x.shape[1])
-    ]
+    quantiles = np.linspace(0, 1, bins // 2 + 1)[:-1]
+    model.edges = []
+    for column in x.T:
+        above = column[column > column.min()]
+        values = [np.quantile(v, quantiles, method="higher") for v in (above, np.unique(above)) if len(v)]
+        model.edges.append(np.unique(values))
     b = model.bins(x)
     sizes = [len(e) + 1 for e in model.edges]
     model.tables = [np.zeros(s) for s in sizes]
