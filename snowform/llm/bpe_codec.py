@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -39,7 +40,7 @@ from snowform.llm.staging import blocks_for, read_table, shuffle_partitions, tex
 #: How the published rank files split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text dealt to one block.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -64,21 +65,27 @@ def _token_bytes(path: str) -> list[bytes]:
     return table
 
 
+#: A space before a character that may be white space, or before nothing: the text is not cut there.
+_UNCUT = re.compile(rb" (?:[\x00-\x20\xc2\xe1-\xe3]|$)")
+_CUT = re.compile(rb" (?=[\x21-\xc1\xc3-\xe0\xe4-\xff])")
+
+
 def split_words(text: bytes) -> list[bytes]:
-    """Cut before every space that stands before a visible character."""
-    first, *rest = text.split(b" ")
-    words = [first] if first else []
-    for piece in rest:
-        # bytes of other white space than ASCII's start at 0xC2, as do many letters: those stay joined if in doubt
-        if piece and piece[0] > 32 and (piece[0] < 0xC2 or not piece[:3].decode("utf-8", "ignore")[:1].isspace()):
-            words.append(b" " + piece)
-        elif words:
-            words[-1] += b" " + piece
-        else:
-            words.append(b" " + piece)
+    """Cut at every space that stands before a visible character.
+
+    Words come without that space; the first, which has none, is marked by one
+    (see ``word_text``).
+    """
+    words = text.split(b" ") if _UNCUT.search(text) is None else _CUT.split(text)
+    words[0] = b" " + words[0]
     return words
 
 
+def word_text(word: bytes) -> bytes:
+    """The stretch of text that a word from ``split_words`` stands for."""
+    return word[1:] if word[:1] == b" " else b" " + word
+
+
 def _pack(items: list[bytes]) -> bytes:
     lengths = np.fromiter(map(len, items), np.uint32, len(items))
     return zstandard.compress(np.uint32(len(items)).tobytes() + lengths.tobytes() + b"".join(items), 1)
@@ -136,7 +143,7 @@ def encode(df: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
             for words in map(_unpack, batch.column("words").to_pylist()):
                 for word in words:
                     if word not in known:
-                        ids = encoding.encode_ordinary(word.decode("utf-8", "replace"))
+                        ids = encoding.encode_ordinary(word_text(word).decode("utf-8", "replace"))
                         known[word] = np.array(ids, np.uint32).tobytes()
                 out.append(_pack([known[word] for word in words]))
             yield pa.RecordBatch.from_arrays(
