@@ -43,6 +43,8 @@ _SLICES = 16
 SHORT_SEGMENT = 4
 #: Sets compared with each other by one task.
 BLOCK_SETS = 1000
+#: Bits of the filter that keeps texts outside all clusters from being shuffled.
+FILTER_BITS = 1 << 23
 _U = np.uint64
 _MIX = tuple(map(_U, (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)))
 
@@ -321,7 +323,27 @@ def _exact_links(texts: DataFrame, members: DataFrame, width: int, percent: int)
         return pa.table({"a": pa.array([order[a][1] for a, _ in links], pa.int64()),
                          "b": pa.array([order[b][1] for _, b in links], pa.int64())})
 
-    return dealt.join(texts, "id").groupBy("root", "i", "j").applyInArrow(compare, "a long, b long")
+    return dealt.join(_only_members(texts, members), "id").groupBy("root", "i", "j").applyInArrow(compare, "a long, b long")
+
+
+def _only_members(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Leave out most texts that are in no cluster, before texts are shuffled.
+
+    The filter is one bit for each of ``FILTER_BITS`` hashes of an id, so its size is fixed.
+    """
+    place = F.pmod(F.xxhash64(F.col("id")), F.lit(FILTER_BITS))
+    bits = (
+        members.select(F.col("first").alias("id")).select(place.alias("place"))
+        .groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    )
+    at = F.bitmap_bit_position("place")
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(bitmap_bit_position(place) div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    return (
+        texts.withColumn("place", place).withColumn("bucket", F.bitmap_bucket_number("place"))
+        .join(F.broadcast(bits), "bucket")
+        .where(byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) != 0)
+        .select("id", "text")
+    )
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
