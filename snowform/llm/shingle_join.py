@@ -39,8 +39,9 @@ from snowform.llm.staging import read_table, shuffle_partitions, staged, text_by
 #: Counters, by hash, of the sets that hold a shingle.
 COUNTERS = 1 << 20
 _SLICES = 16
-#: Segments shorter than this, on average, are joined and indexed with one-deletion neighbourhoods.
-SHORT_SEGMENT = 4
+#: Sets of up to so many shingles index one-deletion neighbourhoods where segments would be shorter, on average,
+#: than ``SHORT_SEGMENT``.  Larger sets would pay for every shingle, and their segments tell enough.
+SHORT_SET, SHORT_SEGMENT = 32, 4
 #: Sets compared with each other by one task.
 BLOCK_SETS = 1000
 #: Bits of the filter that keeps texts outside all clusters from being shuffled.
@@ -109,7 +110,7 @@ def index_entries(shingles: np.ndarray, cost: np.ndarray, percent: int) -> np.nd
             continue
         most = (100 - percent) * 2 * highest // (100 + percent)
         segments = (most + 1) * 5 // 4
-        neighbours = lowest < SHORT_SEGMENT * segments
+        neighbours = lowest < min(SHORT_SET, SHORT_SEGMENT * segments)
         if neighbours:
             segments = most // 2 + 1
         where = (place % _U(segments)).astype(np.int64)

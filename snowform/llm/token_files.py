@@ -44,7 +44,7 @@ from snowform.session import fresh_folder
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 FRAME_IDS = 1 << 16
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_200_000
 _INDEX_MAGIC, _SEEK_MAGIC, _SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 
 
