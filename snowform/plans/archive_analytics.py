@@ -36,7 +36,8 @@ from snowform.operators.keys import dense_ids, first_seen
 from snowform.operators.lookups import null_safe_join
 from snowform.operators.sketches import approx_members
 from snowform.plans import normalize as N
-from snowform.plans.archive_jobs import archive_flat, archive_staged
+from snowform.plans.archive_jobs import archive_flat, archive_staged, table_path
+from snowform.sources.archive import flatten_archive, read_archive
 
 
 def profile_sightings(spark: SparkSession, root: str) -> DataFrame:
@@ -177,7 +178,9 @@ def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
 
 def check_column_types(spark: SparkSession, root: str) -> DataFrame:
     """Every (record, field) that would not fit its target column."""
-    return column_type_violations(archive_staged(spark, root))
+    # few fields break a rule, so copies are removed after the check
+    records = flatten_archive(read_archive(spark, table_path(root, "profile_records")))
+    return column_type_violations(records).distinct()
 
 
 def quarantine_reasons(spark: SparkSession, root: str) -> DataFrame:

@@ -83,21 +83,20 @@ def _is_object(v) -> F.Column:
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
-def leaf_paths(records: DataFrame, max_depth: int = 16) -> DataFrame:
+def leaf_paths(records: DataFrame) -> DataFrame:
     """Every leaf path of every record: seq, path.
 
     Objects are expanded level by level with built-in variant functions; a
     member whose value is not an object (null and arrays included) is a leaf.
     Each level is a narrow step.  Expansion stops at the first level holding
-    no object; deeper nesting than ``max_depth`` fails the job rather than
-    being cut short.
+    no object.
     """
     level = records.select(
         "seq",
         F.explode(F.map_entries(F.try_variant_get("rec", "$", "map<string,variant>"))).alias("e"),
     ).select("seq", F.col("e.key").alias("path"), F.col("e.value").alias("v"))
     leaves = []
-    for _ in range(max_depth):
+    while True:
         obj = _is_object(F.col("v"))
         leaves.append(level.where(~obj | F.col("v").isNull()).select("seq", "path"))
         nested = level.where(obj)
@@ -109,8 +108,6 @@ def leaf_paths(records: DataFrame, max_depth: int = 16) -> DataFrame:
         ).select(
             "seq", F.concat_ws(".", "path", F.col("e.key")).alias("path"), F.col("e.value").alias("v")
         )
-    else:
-        raise ValueError(f"records nest deeper than {max_depth} levels")
     out = leaves[0]
     for part in leaves[1:]:
         out = out.unionByName(part)

@@ -101,7 +101,7 @@ def validation_report(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for t in TABLE_ORDER:
         pk = primary_key_violations(tables[t], PRIMARY_KEYS[t]).agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("violations")
+            F.count(F.lit(1)).cast("long").alias("violations")
         )
         parts.append(pk.select(F.lit(t).alias("table_name"), F.lit("primary_key").alias("check"), "violations"))
         fk_parts = [

@@ -60,10 +60,9 @@ def stage_archive(
     """Flatten and keep one row per seq.
 
     Rows equal in (page_id, pos) are identical copies of a page that landed
-    twice, so any one of them represents the record.  The deduplication is a
-    single hash shuffle on seq.
+    twice, so distinct rows are distinct records.
     """
-    return flatten_archive(records, extra, with_null_parent).dropDuplicates(["seq"])
+    return flatten_archive(records, extra, with_null_parent).distinct()
 
 
 def staging_output(staged: DataFrame) -> DataFrame:

@@ -72,10 +72,14 @@ def parse_pages(responses: DataFrame) -> DataFrame:
 
 
 def explode_pages(parsed: DataFrame) -> DataFrame:
-    """One row per record of every good page: page_id, pos, seq, rec."""
+    """One row per record of every good page: page_id, pos, seq, rec.
+
+    Pages without results give a row without position, dropped afterwards; a
+    filter on ``parsed`` before the generator would parse every body again.
+    """
     return (
-        parsed.where("parsed")
-        .select("page_id", F.posexplode("results").alias("pos", "rec"))
+        parsed.select("page_id", F.posexplode_outer("results").alias("pos", "rec"))
+        .where("pos is not null")
         .withColumn("seq", record_seq("page_id", "pos"))
     )
 

@@ -9,6 +9,8 @@ exactly-once results without keeping unbounded deduplication state.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,21 +113,21 @@ def normalize_responses_stream(
 
     Each micro-batch lands its responses, then rebuilds the tables from the
     whole landed store: ids follow seq, not arrival, so a late page can
-    renumber later members and the set is republished as a whole.  New
-    quarantine rows are landed once.  Returns, in a list, the user table of
-    the last publication.
+    renumber later members and the set is republished as a whole, with the
+    quarantine that belongs to it.  Returns, in a list, the user table of the
+    last publication.
     """
     store = f"{out_root}/landed"
     quarantine = f"{out_root}/quarantine"
     last: list[DataFrame] = []
 
-    def on_batch(batch: DataFrame, _epoch: int) -> None:
+    def on_batch(batch: DataFrame, epoch: int) -> None:
         land_responses(batch, store)
         landed = read_store(spark, store)
         if landed is None:
             return
         good, bad = split_feed(landed.select(*RESPONSE_COLUMNS))
-        land(bad, quarantine, ["page_id", "pos", "reason"], "reason")
+        write_epoch(bad, quarantine, epoch)
         tables = N.build_tables(good, "full", stage=N.checkpointed)
         require_valid(tables)
         publish(tables, out_root, "parquet", allow_empty=True)
@@ -146,41 +148,44 @@ def stream_normalize_responses(spark: SparkSession, root: str, out_root: str | N
 
 # Monitoring -----------------------------------------------------------------
 
+def write_epoch(df: DataFrame, out: str, epoch: int) -> None:
+    """Write the result of one trigger; a trigger that runs again adds a newer attempt."""
+    df.write.parquet(f"{out}/epoch={epoch}/attempt={time.time_ns()}")
+
+
+def latest_epoch(spark: SparkSession, out: str, key: str | None = None) -> DataFrame:
+    """The result of the newest trigger, or for every value of ``key`` the newest that wrote it."""
+    df = spark.read.parquet(out)
+    keys = [key] if key else []
+    newest = df.groupBy(*keys).agg(F.max(F.struct("epoch", "attempt")).alias("newest"))
+    newest = newest.select(*keys, "newest.epoch", "newest.attempt")
+    return df.join(newest, [*keys, "epoch", "attempt"], "left_semi").drop("epoch", "attempt")
+
+
 def status_windows_stream(
     spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None
 ) -> None:
     """Responses per UTC fetch hour and status, updated as responses land.
 
-    Repeated deliveries are identical rows, so they share ``landed_at`` and
-    are dropped within the landing-time watermark; state for them expires.
-    Rows fetched long ago but landing late still count in their fetch hour,
-    because windows are keyed by fetch time, not by the watermark column.
-    Each trigger writes the complete table as a new epoch folder.
+    Each trigger lands its responses once and counts the fetch days that they
+    touch again from the landed store, so a response counts in its own hour
+    however late it lands, and a trigger that runs again changes nothing.
     """
-    counts = (
-        _stream(spark, source, max_files)
-        .withWatermark("landed_at", "1 hour")
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .groupBy(utc_hour("fetched_at").alias("window_start"), "status_code")
-        .agg(F.count(F.lit(1)).alias("responses"))
-    )
-    q = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, epoch: df.write.mode("errorifexists").parquet(f"{out}/epoch={epoch:012d}"))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+    store = f"{out}-landed"
 
+    def on_batch(batch: DataFrame, epoch: int) -> None:
+        days = [r[0] for r in batch.select(utc_day("fetched_at")).distinct().collect()]
+        if not days:
+            return
+        land_responses(batch, store)
+        counts = (
+            read_store(spark, store).where(F.col("fetch_day").isin(days))
+            .groupBy("fetch_day", utc_hour("fetched_at").alias("window_start"), "status_code")
+            .agg(F.count(F.lit(1)).alias("responses"))
+        )
+        write_epoch(counts, out, epoch)
 
-def latest_epoch(spark: SparkSession, out: str) -> DataFrame:
-    """The complete result written by the newest trigger."""
-    df = spark.read.parquet(out)
-    newest = df.agg(F.max("epoch").alias("epoch"))
-    return df.join(newest, "epoch", "left_semi").drop("epoch")
+    run_to_end(_stream(spark, source, max_files), on_batch, checkpoint)
 
 
 def response_status_windows(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -189,6 +194,6 @@ def response_status_windows(spark: SparkSession, root: str, out_root: str | None
     status_windows_stream(
         spark, table_path(root, FEED_TABLE), f"{out_root}/windows", f"{out_root}/checkpoint"
     )
-    return latest_epoch(spark, f"{out_root}/windows").select(
+    return latest_epoch(spark, f"{out_root}/windows", "fetch_day").select(
         "window_start", "status_code", F.col("responses").cast("long")
     )
