@@ -13,8 +13,9 @@ A reader takes the seek table and the index from the end of the file and then
 decompresses only the frames of the documents it is asked for.  Documents stand in
 ascending order of id, nulls first, within and across files.
 
-Encoding remembers the ids of words, up to ``KNOWN_WORDS`` in each Python process; the
-tokenizer drops white space, so the words of a text are encoded one by one.
+The tokenizer drops white space, so only the distinct words of some
+``ENCODED_BYTES`` of text are encoded, and their ids put in the place of every word.
+Each Python process remembers about ``KNOWN_WORDS`` words for the texts that follow.
 
 Defined results: a null or empty text holds the end id alone; rows that share an id
 are ordered by text.
@@ -27,10 +28,11 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -38,13 +40,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowform.llm.shared_files import existing_file, new_file
-from snowform.llm.staging import read_table, shuffle_partitions, staged
+from snowform.llm.staging import read_table, shuffle_partitions, staged, text_bytes
 from snowform.session import fresh_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 FRAME_IDS = 1 << 16
 KNOWN_WORDS = 1_200_000
+#: Text encoded in one go; a longer text is encoded alone.
+ENCODED_BYTES = 16 << 20
 _INDEX_MAGIC, _SEEK_MAGIC, _SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 
 
@@ -53,40 +57,78 @@ _LETTERS_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:;=?@\[-`{-~]+)")
 
 
 class WordEncoder:
-    """Ids of whole texts, as bytes, from remembered ids of their words."""
+    """Ids of whole texts, as bytes, from the ids of their distinct words."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode unknown words, those of letters with marks behind them in two parts."""
-        parts = {w: _parts(w) for w in words}
-        plain = [p for p in {p for both in parts.values() for p in both} if p not in self.known]
-        for word, coded in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
+    def _encode_letters(self, words: list[str]) -> None:
+        """Encode words of letters in one go; each has one token that ends a word, its last."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        if len(ends) != len(words):  # the tokenizer takes a character for something else than a letter
+            return self._encode_each(words)
+        data = ids.tobytes()
+        self.known.update((word, data[a:b]) for word, a, b in zip(words, [0, *ends], ends))
+
+    def _encode_each(self, words: list[str]) -> None:
+        for word, coded in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self.known[word] = np.array(coded.ids, "<u4").tobytes()
-        for word, both in parts.items():
-            self.known[word] = b"".join([self.known[p] for p in both])
-
-    def __call__(self, text: str | None) -> bytes:
-        words = (text or "").replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-            self._learn({w for w in words if w not in self.known})
-            return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode unknown words, those of letters with marks behind them in two parts."""
+        parts = [_parts(w) for w in words]
+        new = [p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in self.known]
+        letters = [p for p in new if p.isalpha() and "\u0130" not in p]
+        for at in range(0, len(letters), 10_000):
+            self._encode_letters(letters[at:at + 10_000])
+        self._encode_each([p for p in new if p not in self.known])
+        for word, both in zip(words, parts):
+            self.known[word] = b"".join([self.known[p] for p in both])
 
-def _parts(word: str) -> list[str]:
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        spaced = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " ")
+        split = pc.split_pattern(spaced, " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        self._learn([w for w in distinct if w not in self.known])
+        ids = pa.array(map(self.known.__getitem__, distinct), pa.large_binary()).take(words.indices)
+        _, places, data = ids.buffers()
+        ends = np.frombuffer(places, np.int64, len(ids) + 1)[split.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]
+
+
+def _parts(word: str) -> tuple[str, ...]:
     """Stretches that the tokenizer encodes apart from each other; it knows lower case only."""
+    if word.isalpha():
+        return (word.lower() if word.isascii() else word,)
     cut = _LETTERS_AND_MARKS.fullmatch(word)
-    parts = [word] if cut is None or "\u0130" in word else list(cut.groups())
-    return [p.lower() if p.isascii() and p.isalpha() else p for p in parts]
+    if cut is None or "\u0130" in word:
+        return (word,)
+    letters, marks = cut.groups()
+    return letters.lower() if letters.isascii() else letters, marks
+
+
+def _by_size(texts: list[bytes]) -> Iterator[slice]:
+    """Stretches of ``texts`` that are encoded together."""
+    start = size = 0
+    for at, text in enumerate(texts):
+        if size and size + len(text) > ENCODED_BYTES:
+            yield slice(start, at)
+            start, size = at, 0
+        size += len(text)
+    if texts:
+        yield slice(start, len(texts))
 
 
 @lru_cache(maxsize=1)
@@ -171,9 +213,10 @@ def write_token_files(df: DataFrame, folder: str, tokenizer_path: str, id_col: s
         def documents():
             batch = first
             while batch is not None:
-                ids, texts = batch.column("id").to_pylist(), batch.column("text").cast(pa.large_binary()).to_pylist()
-                for doc_id, text in zip(ids, texts):
-                    yield doc_id, encode((text or b"").decode("utf-8", "replace")) + ending
+                ids, texts = batch.column("id").to_pylist(), text_bytes(batch.column("text"))
+                for part in _by_size(texts):
+                    for doc_id, coded in zip(ids[part], encode([t.decode("utf-8", "replace") for t in texts[part]])):
+                        yield doc_id, coded + ending
                 batch = next(batches, None)
 
         with new_file(folder, name) as out:
