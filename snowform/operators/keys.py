@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A bucket spans 2^24 sequence numbers: 16 pages of records.
@@ -34,6 +34,16 @@ DEFAULT_BUCKET_BITS = 24
 DEFAULT_GROUP_BITS = 12
 
 
+#: The largest id a 32-bit column holds.
+MAX_ID = (1 << 31) - 1
+
+
+def as_id(number: Column) -> Column:
+    """A number as 32-bit id; raises where it does not fit, whatever the session's overflow rule."""
+    too_large = F.raise_error(F.lit("more members than 32-bit ids can number"))
+    return F.when(number <= MAX_ID, number).otherwise(too_large).cast("int")
+
+
 def first_seen(
     df: DataFrame,
     key: Sequence[str],
@@ -85,10 +95,10 @@ def dense_ids(
     )
     in_bucket = Window.partitionBy(*major, "_bucket").orderBy(order_col)
     numbered = b.join(bucket_offsets, [*major, "_bucket"]).withColumn(
-        id_col, (F.col("_off") + F.row_number().over(in_bucket)).cast("int")
+        "_number", F.col("_off") + F.row_number().over(in_bucket)
     )
     rest = [c for c in members.columns if c != id_col]
-    return numbered.select(id_col, *rest)
+    return numbered.select(as_id(F.col("_number")).alias(id_col), *rest)
 
 
 def keyed(

@@ -14,6 +14,8 @@ from snowform.functions.columns import utc_day
 from snowform.model import DOTTED_PATHS
 from snowform.plans.archive_jobs import table_path
 from snowform.plans.normalize import checkpointed
+from snowform.session import fresh_folder
+from snowform.sinks.landing import read_store
 from snowform.sources.feed import (
     FEED_TABLE,
     REQUEST_TABLE,
@@ -28,6 +30,7 @@ from snowform.sources.feed import (
     results_of,
     successful,
 )
+from snowform.sources.http import ReplayTransport, land_pages, record_pages
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -52,14 +55,20 @@ def response_filter(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def decode_bodies(spark: SparkSession, root: str) -> DataFrame:
-    """Per successful response: whether its body parses, and its record count."""
+def decode_bodies(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Per successful response: whether its body parses, and its record count.
+
+    Responses whose body does not parse are written to the folder ``quarantine``.
+    """
     ok = distinct_responses(successful(feed(spark, root)))
     parsed = parse_pages(ok)
-    return parsed.select(
+    decoded = checkpointed(parsed.select(
         "request_id", "page_id", "parsed",
         F.when(F.col("parsed"), F.size("results")).cast("int").alias("records"),
-    )
+    ))
+    bad = decoded.where(~F.col("parsed")).select("request_id", "page_id", F.lit("bad_body").alias("reason"))
+    bad.write.mode("errorifexists").parquet(quarantine or fresh_folder(spark, "undecodable"))
+    return decoded
 
 
 def explode_records(spark: SparkSession, root: str) -> DataFrame:
@@ -201,21 +210,14 @@ def landing_lag_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fetch_pages_parallel(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Fetch every page of the request log in parallel through the paged source.
+    """Fetch every page of the request log in parallel and land each response as received.
 
-    With no network available, the source's file transport replays the
-    recorded page responses, written once per page from the response feed;
-    pages without a recorded response come back as 404 rows and are retried.
-    Returns one raw row per request.
+    The recorded responses of the feed are replayed; pages without one come back as
+    404 rows and are asked for again.  With the same ``out_root``, a restart requests
+    only the pages that still lack a good response.  Returns one raw row per request.
     """
-    from snowform.session import fresh_folder
-    from snowform.sources.http import read_pages
-
-    out_root = out_root or fresh_folder(spark, "replay")
-    recorded = page_responses(feed(spark, root)).where(F.col("body").isNotNull())
-    recorded.select("page_id", "body").repartition("page_id").write.partitionBy("page_id").text(out_root)
-    bounds = requests(spark, root).agg(F.min("page_id"), F.max("page_id")).first()
-    return read_pages(
-        spark, int(bounds[0]), int(bounds[1]), transport="file", base=out_root,
-        pages_per_partition=8,
-    )
+    out_root = (out_root or fresh_folder(spark, "fetched-pages")).rstrip("/")
+    recorded = f"{out_root}/recorded"
+    if read_store(spark, recorded) is None:
+        record_pages(page_responses(feed(spark, root)).where(F.col("body").isNotNull()), recorded)
+    return land_pages(requests(spark, root), ReplayTransport(recorded), f"{out_root}/responses", pause=0)

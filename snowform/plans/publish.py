@@ -37,6 +37,7 @@ from snowform.session import fresh_folder
 from snowform.sinks.landing import land
 from snowform.sinks.table_set import (
     as_loaded,
+    mark_invalid,
     publish,
     read_header,
     read_published,
@@ -146,9 +147,17 @@ def validate_published_tables(spark: SparkSession, root: str, out_root: str | No
     """Publish the archive tables, read them back and count violations per check."""
     out_root = out_root or fresh_folder(spark, "published")
     tables = N.build_tables(N.checkpointed(archive_flat(spark, root)), "full", stage=N.checkpointed)
-    publish(tables, out_root, "parquet")
+    return validate_run(spark, out_root, publish(tables, out_root, "parquet"))
+
+
+def validate_run(spark: SparkSession, out_root: str, run_id: str) -> DataFrame:
+    """Count violations in the current table set; a broken key or reference marks it invalid."""
     back = {t: read_published(spark, out_root, t) for t in TABLE_ORDER}
-    return validation_report(back)
+    report = validation_report(back)
+    counts = [tuple(r) for r in report.collect()]  # one row for each table and check
+    if any(n for _, check, n in counts if check != "column_type"):
+        mark_invalid(spark, out_root, run_id)
+    return spark.createDataFrame(counts, "table_name string, check string, violations bigint")
 
 
 # Sinks -------------------------------------------------------------------------

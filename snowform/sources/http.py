@@ -1,115 +1,133 @@
 """Paged HTTP source: fetch many pages of profiles in parallel on executors.
 
-A Python data source splits the requested page range into partitions; each
-executor task fetches its pages one request at a time and yields one raw row
-per request (page, attempt, times, status, content type, body), so nothing is
-parsed on the way in and every response can be landed as received.  The
-transport is replaceable: ``http`` uses the standard library, ``file`` reads
-``<base>/page_id=<n>/`` folders and serves replays and tests.
+The pages to fetch are rows of a table, so a first run and a restart that asks only
+for missing pages work alike.  Every request gives one raw row as received; nothing
+is parsed on the way in.  A transport fetches one page: ``HttpTransport`` over the
+network, ``ReplayTransport`` from responses recorded in shared storage.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import glob
-import os
+import http.client
 import time
 import urllib.error
 import urllib.request
+from collections.abc import Callable
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from snowform.sinks.landing import read_store
+
+#: ``raw_body`` holds the bytes of a body that is not valid UTF-8; ``body`` is then null.
 RAW_SCHEMA = (
     "page_id bigint, attempt int, requested_at timestamp, fetched_at timestamp, "
-    "status_code int, content_type string, body string"
+    "status_code int, content_type string, body string, raw_body binary"
 )
-
-
-class PageRange(InputPartition):
-    def __init__(self, first: int, last: int):
-        self.first = first
-        self.last = last
-
-
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc)
-
-
-def fetch_http(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
-    """(status, content type, body) of one GET; status is None on a connection error."""
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.status, resp.headers.get("Content-Type"), resp.read().decode("utf-8", "replace")
-    except urllib.error.HTTPError as err:
-        body = err.read().decode("utf-8", "replace") if err.fp else None
-        return err.code, err.headers.get("Content-Type") if err.headers else None, body
-    except (urllib.error.URLError, TimeoutError, OSError):
-        return None, None, None
-
-
-def fetch_file(base: str, page: int) -> tuple[int | None, str | None, str | None]:
-    """A recorded response for ``page`` under ``base``; 404 when none was recorded."""
-    parts = sorted(glob.glob(os.path.join(base, f"page_id={page}", "part-*")))
-    if not parts:
-        return 404, "text/plain", "not recorded"
-    with open(parts[0], encoding="utf-8") as fh:
-        return 200, "application/json", fh.read().rstrip("\n")
-
-
-class ProfileApiReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.url = options.get("url", "")
-        self.transport = options.get("transport", "http")
-        self.base = options.get("base", "")
-        self.first = int(options.get("first_page", "1"))
-        self.last = int(options.get("last_page", str(self.first)))
-        self.page_size = int(options.get("page_size", "50"))
-        self.per_partition = max(1, int(options.get("pages_per_partition", "16")))
-        self.retries = max(1, int(options.get("attempts", "3")))
-        self.timeout = float(options.get("timeout", "30"))
-
-    def partitions(self):
-        return [
-            PageRange(p, min(p + self.per_partition - 1, self.last))
-            for p in range(self.first, self.last + 1, self.per_partition)
-        ]
-
-    def _fetch(self, page: int):
-        if self.transport == "file":
-            return fetch_file(self.base, page)
-        url = self.url.format(page=page, page_size=self.page_size)
-        return fetch_http(url, self.timeout)
-
-    def read(self, partition: PageRange):
-        for page in range(partition.first, partition.last + 1):
-            for attempt in range(1, self.retries + 1):
-                requested = _now()
-                status, ctype, body = self._fetch(page)
-                yield (page, attempt, requested, _now(), status, ctype, body)
-                if status == 200:
-                    break
-                if self.transport == "http":
-                    time.sleep(min(2 ** attempt, 30))
-
-
-class ProfileApiSource(DataSource):
-    """``spark.read.format("profile_api")`` after ``spark.dataSource.register``."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "profile_api"
-
-    def schema(self) -> str:
-        return RAW_SCHEMA
-
-    def reader(self, schema) -> ProfileApiReader:
-        return ProfileApiReader(self.options)
-
-
-def read_pages(spark, first_page: int, last_page: int, **options):
-    """Fetch pages ``first_page..last_page``; one raw row per request."""
-    spark.dataSource.register(ProfileApiSource)
-    reader = spark.read.format("profile_api").option("first_page", first_page).option("last_page", last_page)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.load()
+_ARROW_SCHEMA = pa.schema([
+    ("page_id", pa.int64()), ("attempt", pa.int32()), ("requested_at", pa.timestamp("us", "UTC")),
+    ("fetched_at", pa.timestamp("us", "UTC")), ("status_code", pa.int32()), ("content_type", pa.string()),
+    ("body", pa.string()), ("raw_body", pa.binary()),
+])
+#: Pages recorded in one replay folder; a task holds the bodies of one folder at a time.
+RECORDED_PAGES = 64
+
+#: Status (None for a connection error), content type and body of one request.
+Response = tuple[int | None, str | None, bytes | None]
+
+
+class HttpTransport:
+    """GET ``url``, with ``{page}`` and ``{page_size}`` filled in."""
+
+    def __init__(self, url: str, page_size: int = 50, timeout: float = 30):
+        self.url, self.page_size, self.timeout = url, page_size, timeout
+
+    def __call__(self, page: int) -> Response:
+        try:
+            with urllib.request.urlopen(self.url.format(page=page, page_size=self.page_size), timeout=self.timeout) as reply:
+                return reply.status, reply.headers.get("Content-Type"), reply.read()
+        except urllib.error.HTTPError as error:
+            try:
+                body = error.read()
+            except (http.client.HTTPException, OSError):
+                body = None
+            return error.code, error.headers.get("Content-Type"), body
+        except (http.client.HTTPException, OSError):  # a reply that was cut off, or none
+            return None, None, None
+
+
+class ReplayTransport:
+    """Responses written by ``record_pages``; 404 for a page that was not recorded."""
+
+    def __init__(self, folder: str):
+        self.folder, self.held, self.bodies = folder.rstrip("/"), None, {}
+
+    def _load(self, group: int) -> None:
+        is_uri = "://" in self.folder or self.folder.startswith("file:")
+        store, path = fs.FileSystem.from_uri(self.folder) if is_uri else (fs.LocalFileSystem(), self.folder)
+        if store.get_file_info(path).type != fs.FileType.Directory:
+            raise FileNotFoundError(f"no recorded pages under {self.folder}")
+        files = store.get_file_info(fs.FileSelector(f"{path}/page_group={group}", allow_not_found=True))
+        self.held, self.bodies = group, {}
+        for file in files:
+            if file.base_name.endswith(".parquet"):
+                with store.open_input_file(file.path) as source:
+                    rows = pq.ParquetFile(source).read(["page_id", "body"])
+                self.bodies.update(zip(rows["page_id"].to_pylist(), rows["body"].cast(pa.binary()).to_pylist()))
+
+    def __call__(self, page: int) -> Response:
+        if self.held != page // RECORDED_PAGES:
+            self._load(page // RECORDED_PAGES)
+        body = self.bodies.get(page)
+        return (404, "text/plain", b"not recorded") if body is None else (200, "application/json", body)
+
+
+def record_pages(responses: DataFrame, folder: str) -> None:
+    """Write the bodies of ``responses`` (``page_id``, ``body``), one per page, for replay."""
+    group = F.floor(F.col("page_id") / RECORDED_PAGES).alias("page_group")
+    responses.select("page_id", "body", group).repartition("page_group").write.partitionBy("page_group").parquet(folder)
+
+
+def fetch_pages(pages: DataFrame, transport: Callable[[int], Response], attempts: int = 3, pause: float = 1,
+                tasks: int | None = None) -> DataFrame:
+    """Request every ``page_id`` of ``pages`` until it answers with 200, ``attempts`` times at most.
+
+    ``tasks`` bounds the requests under way at once; ``pause`` seconds, doubled each time,
+    pass before a page is asked for again.
+    """
+    tasks = tasks or 4 * pages.sparkSession.sparkContext.defaultParallelism
+
+    def fetch(batches):
+        for batch in batches:
+            for page in batch.column("page_id").to_pylist():
+                for attempt in range(1, attempts + 1):
+                    requested = dt.datetime.now(dt.timezone.utc)
+                    status, kind, raw = transport(page)
+                    row = {"page_id": page, "attempt": attempt, "requested_at": requested,
+                           "fetched_at": dt.datetime.now(dt.timezone.utc), "status_code": status, "content_type": kind}
+                    try:
+                        row["body"] = None if raw is None else raw.decode("utf-8")
+                    except UnicodeDecodeError:
+                        row["raw_body"] = raw
+                    yield pa.RecordBatch.from_pylist([row], _ARROW_SCHEMA)
+                    if status == 200:
+                        break
+                    if attempt < attempts:
+                        time.sleep(pause * 2 ** (attempt - 1))
+
+    wanted = pages.where("page_id is not null").select(F.col("page_id").cast("long")).distinct()
+    return wanted.repartitionByRange(tasks, "page_id").mapInArrow(fetch, RAW_SCHEMA)
+
+
+def land_pages(pages: DataFrame, transport: Callable[[int], Response], store: str, **options) -> DataFrame:
+    """Fetch the pages that ``store`` has no good response for, add every response to it, and return all it holds."""
+    spark = pages.sparkSession
+    landed = read_store(spark, store)
+    if landed is not None:
+        pages = pages.join(landed.where("status_code = 200").select("page_id").distinct(), "page_id", "left_anti")
+    fetch_pages(pages, transport, **options).write.mode("append").parquet(store)
+    return spark.read.schema(RAW_SCHEMA).parquet(store)
