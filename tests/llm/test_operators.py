@@ -176,3 +176,13 @@ def test_empty_tables_give_empty_results(docs):
     assert shingle_join.near_duplicate_classes(none).count() == 0
     assert extendible_shards.assign_shards(none).count() == 0
     assert bpe_codec.encode(none, os.path.join(os.environ["TOKENIZER_DIR"], bpe_codec.RANK_FILE)).count() == 0
+
+
+def test_words_encode_as_in_their_texts():
+    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    # made-up text: contractions, marks, control and combining characters, special tokens spelled out
+    texts = ["", " ", "İstanbul İ É́ é.", "don't we'll 12ab A,b  c <|endoftext|> x<|startoftext|>",
+             "\t a\r\nb c d", "ΣΑΣ ª ǅ 가", "\x00 \x1c a�b", "x" * 5000, "The end. the END, end!"]
+    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    for _ in range(2):  # with words unknown, then known
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(texts)] == want
