@@ -42,15 +42,6 @@ def archive_staged(
     )
 
 
-def shared_input(df: DataFrame) -> DataFrame:
-    """Materialise a staged input once in the shared checkpoint folder.
-
-    Every builder of a run then reads the same rows, and a lost executor is
-    recovered from the written table instead of recomputing from the source.
-    """
-    return N.checkpointed(df)
-
-
 # Staging -------------------------------------------------------------------
 
 def staging_table(spark: SparkSession, root: str) -> DataFrame:
@@ -132,11 +123,11 @@ def dim_address(spark: SparkSession, root: str) -> DataFrame:
 # Users ----------------------------------------------------------------------
 
 def _users(spark: SparkSession, root: str, address_match: str) -> DataFrame:
-    flat = archive_flat(spark, root)
+    members = N.user_members(archive_flat(spark, root))
     # The user table needs address ids only, not the address's parents.
-    address = dense_ids(first_seen(flat, ADDRESS.key), ADDRESS.id_col)
-    attrs = N.key_attributes(flat)
-    return N.key_users(flat, attrs["gender"], attrs["title"], address, address_match)
+    address = dense_ids(first_seen(members, ADDRESS.key, "first_seq"), ADDRESS.id_col)
+    attrs = N.key_attributes(members, "first_seq")
+    return N.key_users(members, attrs["gender"], attrs["title"], address, address_match)
 
 
 def user_table_full(spark: SparkSession, root: str) -> DataFrame:
@@ -153,12 +144,10 @@ def user_table_street(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_users(spark: SparkSession, root: str) -> DataFrame:
-    """All seven tables from one shared staged input, joined back per user."""
-    flat = shared_input(archive_flat(spark, root))
+    """All seven tables from one pass over the archive, joined back per user."""
     # One action reads every level; Spark reuses each level's exchange, so
-    # the levels themselves need no staging.
-    tables = N.build_tables(flat, "full")
-    return N.join_back(tables)
+    # the location levels need no staging.
+    return N.join_back(N.build_tables(archive_flat(spark, root), "full"))
 
 
 # Lookups per record ---------------------------------------------------------
@@ -166,7 +155,7 @@ def normalize_users(spark: SparkSession, root: str) -> DataFrame:
 def lookup_user_attribute_ids(spark: SparkSession, root: str) -> DataFrame:
     """Per record, the ids of its gender and title (null matches the null member)."""
     staged = archive_staged(spark, root)
-    attrs = N.key_attributes(staged)
+    attrs = N.key_attributes(archive_flat(spark, root))
     out = lookup_id(staged.select("seq", "gender", "name_title"), attrs["gender"], GENDER.key, GENDER.id_col)
     out = lookup_id(out, attrs["title"], TITLE.key, TITLE.id_col)
     return out.select("seq", "gender_id", "title_id")

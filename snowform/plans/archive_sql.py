@@ -115,7 +115,7 @@ JOIN address_k a
   ON u.street_number IS NOT DISTINCT FROM a.street_number
  AND u.street_name IS NOT DISTINCT FROM a.street_name"""
 
-NORMALIZE_USERS = "WITH " + KEYED_LEVELS + f"""
+NORMALIZED_FROM_LEVELS = f"""
 SELECT {_USER_COLUMNS}, g.gender, t.name_title AS title,
        TRY_CAST(a.street_number AS INTEGER) AS street_number, a.street_name,
        a.location_postcode AS postcode, c.city_id, c.location_city AS city,
@@ -139,6 +139,8 @@ JOIN state_k s
  AND u.location_country IS NOT DISTINCT FROM s.location_country
 JOIN country_k n ON u.location_country IS NOT DISTINCT FROM n.location_country"""
 
+NORMALIZE_USERS = "WITH " + KEYED_LEVELS + NORMALIZED_FROM_LEVELS
+
 LOOKUP_USER_ATTRIBUTE_IDS = "WITH " + KEYED_LEVELS + """
 SELECT f.seq, g.gender_id, t.title_id
 FROM flat f

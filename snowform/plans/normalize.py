@@ -4,17 +4,17 @@ Members of every table are distinct natural-key tuples; a state or city is
 identified by its whole ancestor path, never by its name alone.  Ids are
 dense 1..N in order of first appearance (smallest ``seq``).
 
-Plan shape.  The records are aggregated once per leaf level: addresses
-(six fields), genders, titles and users.  Cities, states and countries are
-rolled up from the address members (``min`` of ``first_seq`` over a smaller
-set), so the record table is not rescanned for every level.  Parent ids are
-attached by null-safe lookups between member sets, which are far smaller
-than the record table.
+Plan shape.  The records are aggregated once, to users distinct on all 17
+fields, and these members are written.  Every other table is rolled up from
+them (``min`` of ``first_seq`` over a smaller set), so the record table is read
+once.  Genders and titles are written before they are looked up: Spark then
+knows their size and broadcasts them instead of shuffling users by a handful of
+values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -37,6 +37,7 @@ from snowform.model import (
 )
 from snowform.operators.keys import dense_ids, first_seen
 from snowform.operators.lookups import lookup_id, null_safe_join
+from snowform.session import fresh_folder
 
 ADDRESS_MODES = ("full", "street")
 
@@ -74,6 +75,25 @@ def _same(df: DataFrame) -> DataFrame:
     return df
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder.
+
+    Used as ``stage`` by jobs that read the keyed levels several times: the
+    level is computed once, its lineage is cut, and a lost executor is
+    recovered from storage.  A written table is used rather than
+    ``DataFrame.checkpoint``, which runs the plan outside whole-stage code
+    generation and was far slower on nested record data.
+    """
+    path = fresh_folder(df.sparkSession, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def user_members(flat: DataFrame, order_col: str = "seq") -> DataFrame:
+    """Users distinct on all 17 fields with their ``first_seq``, written once."""
+    return checkpointed(first_seen(flat, USER_KEY_FULL, order_col))
+
+
 def key_location(flat: DataFrame, order_col: str = "seq", stage: Stage = _same) -> dict[str, DataFrame]:
     """Keyed country, state, city and address members with parent ids.
 
@@ -95,24 +115,22 @@ def key_location(flat: DataFrame, order_col: str = "seq", stage: Stage = _same)
     return {"country": country, "state": state, "city": city, "address": address}
 
 
-def key_attributes(flat: DataFrame, order_col: str = "seq", stage: Stage = _same) -> dict[str, DataFrame]:
-    """Keyed gender and title members."""
+def key_attributes(flat: DataFrame, order_col: str = "seq") -> dict[str, DataFrame]:
+    """Keyed gender and title members, written so that lookups know their size."""
     return {
-        "gender": stage(dense_ids(first_seen(flat, GENDER.key, order_col), GENDER.id_col)),
-        "title": stage(dense_ids(first_seen(flat, TITLE.key, order_col), TITLE.id_col)),
+        "gender": checkpointed(dense_ids(first_seen(flat, GENDER.key, order_col), GENDER.id_col)),
+        "title": checkpointed(dense_ids(first_seen(flat, TITLE.key, order_col), TITLE.id_col)),
     }
 
 
 def key_users(
-    flat: DataFrame,
+    members: DataFrame,
     gender: DataFrame,
     title: DataFrame,
     address: DataFrame,
     address_match: str = "full",
-    order_col: str = "seq",
-    aggs: Sequence = (),
 ) -> DataFrame:
-    """Keyed users with gender, title and address ids.
+    """Keyed users with gender, title and address ids, from ``user_members``.
 
     ``"full"``: a user is distinct on all 17 fields and matched to the one
     address with the same six fields.  ``"street"``: a user is distinct on the
@@ -122,8 +140,9 @@ def key_users(
     """
     if address_match not in ADDRESS_MODES:
         raise ValueError(f"address_match must be one of {ADDRESS_MODES}")
-    key = USER_KEY_FULL if address_match == "full" else USER_KEY_STREET
-    users = dense_ids(first_seen(flat, key, order_col, aggs), "user_id")
+    if address_match == "street":
+        members = first_seen(members, USER_KEY_STREET, "first_seq")
+    users = dense_ids(members, "user_id")
     users = lookup_id(users, gender, GENDER.key, GENDER.id_col)
     users = lookup_id(users, title, TITLE.key, TITLE.id_col)
     if address_match == "full":
@@ -135,11 +154,10 @@ def key_all(
     flat: DataFrame, address_match: str = "full", order_col: str = "seq", stage: Stage = _same
 ) -> KeyedTables:
     """Keyed members of all seven tables from one flat input, parents first."""
-    loc = key_location(flat, order_col, stage)
-    attrs = key_attributes(flat, order_col, stage)
-    users = stage(
-        key_users(flat, attrs["gender"], attrs["title"], loc["address"], address_match, order_col)
-    )
+    members = user_members(flat, order_col)
+    loc = key_location(members, "first_seq", stage)
+    attrs = key_attributes(members, "first_seq")
+    users = stage(key_users(members, attrs["gender"], attrs["title"], loc["address"], address_match))
     return KeyedTables(users=users, address_match=address_match, **loc, **attrs)
 
 
@@ -150,23 +168,6 @@ def build_tables(
     return key_all(flat, address_match, order_col, stage).outputs()
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a Parquet table in the shared checkpoint folder.
-
-    Used as ``stage`` by jobs that read the keyed levels several times: the
-    level is computed once, its lineage is cut, and a lost executor is
-    recovered from storage.  A written table is used rather than
-    ``DataFrame.checkpoint``, which runs the plan outside whole-stage code
-    generation and was far slower on nested record data.
-    """
-    from snowform.session import fresh_folder
-
-    spark = df.sparkSession
-    path = fresh_folder(spark, "stage")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 # Output projections -------------------------------------------------------
 
 def gender_output(gender: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowform.functions.columns import utc_day
+from snowform.functions.columns import record_seq, utc_day
 from snowform.model import (
     FOREIGN_KEYS,
     PRIMARY_KEYS,
@@ -43,7 +43,7 @@ from snowform.sinks.table_set import (
     read_published,
     read_table,
 )
-from snowform.sources.archive import read_archive, stage_archive
+from snowform.sources.archive import read_archive
 from snowform.model import FLAT_FIELDS, PATH_OF
 from snowform.sources.feed import (
     FEED_TABLE,
@@ -146,7 +146,7 @@ def require_valid(tables: dict[str, DataFrame], allow_column_type: bool = False)
 def validate_published_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Publish the archive tables, read them back and count violations per check."""
     out_root = out_root or fresh_folder(spark, "published")
-    tables = N.build_tables(N.checkpointed(archive_flat(spark, root)), "full", stage=N.checkpointed)
+    tables = _archive_tables(spark, root)
     return validate_run(spark, out_root, publish(tables, out_root, "parquet"))
 
 
@@ -163,7 +163,7 @@ def validate_run(spark: SparkSession, out_root: str, run_id: str) -> DataFrame:
 # Sinks -------------------------------------------------------------------------
 
 def _archive_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return N.build_tables(N.checkpointed(archive_flat(spark, root)), "full", stage=N.checkpointed)
+    return N.build_tables(archive_flat(spark, root), "full", stage=N.checkpointed)
 
 
 def csv_export(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -222,25 +222,42 @@ _RULE_FLAGS = [
 ]
 
 
-def split_archive(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good flat records, quarantine rows) of deduplicated archive records."""
-    return _split(rule_flags(staged), [("null_parent", "null_parent"), *_RULE_FLAGS])
+ARCHIVE_FLAGS = [("null_parent", "null_parent"), *_RULE_FLAGS]
+FEED_FLAGS = [("required_path", "_missing"), *_RULE_FLAGS]
 
 
-def split_feed(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good flat records, quarantine rows) of a response feed."""
+def split_archive(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good flat records, quarantine rows) of flat archive records.
+
+    Page copies stay among the good records, where they change no member; few
+    records are bad, so copies are removed from the quarantine after the checks.
+    """
+    good, bad = _split(rule_flags(flat), ARCHIVE_FLAGS)
+    return good, bad.distinct()
+
+
+def checked_feed(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(flat records with a flag for each broken rule, ids of bad pages) of a response feed.
+
+    Written once: each body is parsed once, every leaf is read from the record
+    variant in one pass, and the checks work on plain text columns.  A page
+    without records gives one row without position.
+    """
     parsed = parse_pages(page_responses(pages))
-    bad_pages = parsed.where(~F.col("parsed")).select(
-        "page_id", F.lit(None).cast("int").alias("pos"), F.lit("bad_body").alias("reason")
+    rows = N.checkpointed(
+        parsed.select("page_id", "parsed", F.posexplode_outer("results").alias("pos", "rec"))
+        .select("page_id", "parsed", "pos", *_leaf_columns(), any_path_missing("rec").alias("_missing"))
     )
-    records = explode_pages(parsed)
-    # Written once: every leaf is read from the record variant in one pass,
-    # and the checks below work on plain text columns.
-    flat = N.checkpointed(records.select(
-        "seq", "page_id", "pos", *_leaf_columns(), any_path_missing("rec").alias("_missing")
-    ))
-    good, bad = _split(rule_flags(flat), [("required_path", "_missing"), *_RULE_FLAGS])
-    return good, bad_pages.unionByName(bad)
+    records = rows.where("pos is not null").withColumn("seq", record_seq("page_id", "pos"))
+    return rule_flags(records), rows.where("not parsed").select("page_id")
+
+
+def split_feed(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good flat records, quarantine rows) of a response feed."""
+    records, bad_pages = checked_feed(pages)
+    good, bad = _split(records, FEED_FLAGS)
+    return good, bad.unionByName(
+        bad_pages.select("page_id", F.lit(None).cast("int").alias("pos"), F.lit("bad_body").alias("reason")))
 
 
 def _leaf_columns() -> list[F.Column]:
@@ -278,10 +295,7 @@ def publish_archive_profiles(
     Returns the built user table (before empty text is written as null).
     """
     out_root = out_root or fresh_folder(spark, "archive-publish")
-    staged = stage_archive(
-        read_archive(spark, table_path(root, "profile_records")), with_null_parent=True
-    )
-    good, bad = split_archive(N.checkpointed(staged))
+    good, bad = split_archive(archive_flat(spark, root, with_null_parent=True))
     _write_quarantine(bad, out_root)
     return _publish_good(good, out_root, allow_empty)["user_table"]
 
@@ -355,7 +369,7 @@ def publish_profiles_strict(
     rows = [tuple(r) for r in strict_report(pages, reqs).collect()]
     if all(v == 0 for _, v in rows):
         good, _ = split_feed(pages)
-        _publish_good(N.checkpointed(good), out_root, allow_empty=False)
+        _publish_good(good, out_root, allow_empty=False)
     return spark.createDataFrame(rows, "check string, violations bigint")
 
 
@@ -373,16 +387,13 @@ def merge_archive_and_feed(
     backfilled member keeps the smaller id.  Returns the built user table.
     """
     out_root = out_root or fresh_folder(spark, "merged-publish")
-    staged = stage_archive(
-        read_archive(spark, table_path(root, "profile_records")), with_null_parent=True
-    )
-    a_good, a_bad = split_archive(staged)
+    a_good, a_bad = split_archive(archive_flat(spark, root, with_null_parent=True))
     f_good, f_bad = split_feed(read_feed(spark, table_path(root, FEED_TABLE)))
     too_big = F.raise_error(F.lit("seq does not fit below the feed offset"))
     cols = ["seq", "page_id", "pos", *FLAT_FIELDS]
     a = a_good.select(*cols, F.when(F.col("seq") < FEED_ORDER_OFFSET, F.col("seq")).otherwise(too_big).alias("ord"))
     f = f_good.select(*cols, F.when(F.col("seq") < FEED_ORDER_OFFSET, F.col("seq") + FEED_ORDER_OFFSET).otherwise(too_big).alias("ord"))
-    union = N.checkpointed(a.unionByName(f))
+    union = a.unionByName(f)
     _write_quarantine(a_bad.withColumn("reason", F.concat(F.lit("archive:"), "reason")).unionByName(
         f_bad.withColumn("reason", F.concat(F.lit("feed:"), "reason"))), out_root)
     return _publish_good(union, out_root, allow_empty, order_col="ord")["user_table"]

@@ -10,12 +10,14 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from snowform.functions.columns import utc_day
 from snowform.model import DOTTED_PATHS
 from snowform.operators.keys import dense_ids, first_seen
 from snowform.plans import archive_analytics as AA
 from snowform.plans import feed_jobs as FJ
 from snowform.plans import increments as INC
 from snowform.plans import publish as PB
+from snowform.sinks.table_set import read_published
 from snowform.sources.archive import read_archive
 from tests.conftest import data_dir, duck
 
@@ -115,20 +117,21 @@ def test_landing_twice_adds_nothing(spark, scratch):
     assert first == second == distinct
 
 
-def test_daily_merges_equal_one_catch_up(spark):
+def test_merging_in_steps_keeps_ids_and_equals_one_catch_up(spark, scratch):
     records = read_archive(spark, f"{data_dir('sf0.001')}/profile_records.parquet")
-    flat = INC.archive_increments(records)
-    days = [r[0] for r in flat.select("landing_day").distinct().orderBy("landing_day").collect()]
-    state = None
-    for d in days[:4]:
-        state = INC.merge_day(spark, records, d, state)
-    before = {r["user_id"]: tuple(r) for r in INC.state_outputs(state)["user_table"].collect()}
-    again = INC.merge_day(spark, records, days[3], state)
-    assert INC.state_outputs(again)["user_table"].count() == len(before)
-    for d in days[4:]:
-        state = INC.merge_day(spark, records, d, state)
-    stepwise = sorted(tuple(r) for r in INC.state_outputs(state)["user_table"].collect())
-    once = sorted(tuple(r) for r in INC.append_daily_increments(spark, data_dir("sf0.001")).collect())
-    assert stepwise == once
-    after = {r[0]: r for r in stepwise}
-    assert all(after[k] == v for k, v in before.items())
+    days = sorted(r[0] for r in INC.archive_increments(records).select("landing_day").distinct().collect())
+    early = records.where(utc_day("landed_at") < F.lit(days[len(days) // 2]))
+    store = f"{scratch}/merged-in-steps"
+
+    def users():
+        return sorted(map(tuple, read_published(spark, store, "user_table").collect()))
+
+    INC.merge_and_publish(spark, early, store)
+    before = users()
+    INC.merge_and_publish(spark, records, store)
+    stepwise = users()
+    assert stepwise[:len(before)] == before and len(stepwise) > len(before)
+    INC.merge_and_publish(spark, early, store)
+    assert users() == stepwise
+    INC.append_daily_increments(spark, data_dir("sf0.001"), f"{scratch}/merged-at-once")
+    assert stepwise == sorted(map(tuple, read_published(spark, f"{scratch}/merged-at-once", "user_table").collect()))

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from snowform.plans import normalize as N
-from snowform.plans.publish import InvalidTableSet, require_valid, split_feed
-from snowform.sinks.table_set import EmptyTableSetError, publish, read_published
+from snowform.plans.publish import InvalidTableSet, publish_profiles_strict, require_valid, split_feed
+from snowform.sinks.table_set import EmptyTableSetError, publish, read_published, read_table
 from snowform.streaming import jobs as ST
 from tests.fixtures import feed_pages, golden, table_rows
 
@@ -61,6 +61,31 @@ def test_orphan_blocks_publishing(spark, scratch):
         require_valid(tables)
 
 
+def _strict(spark, folder, out, recs):
+    pages = feed_pages(spark, [recs])
+    pages.write.parquet(f"{folder}/profile_pages.parquet")
+    pages.select("request_id", "page_id").write.parquet(f"{folder}/page_requests.parquet")
+    return {r["check"]: r["violations"] for r in publish_profiles_strict(spark, folder, out).collect()}
+
+
+def test_strict_refresh_publishes_only_clean_input(spark, scratch):
+    out = f"{scratch}/strict"
+    assert set(_strict(spark, f"{scratch}/clean", out, golden()).values()) == {0}
+    users = table_rows(read_published(spark, out, "user_table"))
+    assert len(users) == 5
+    faulty = golden()[:2]
+    del faulty[1]["email"]
+    assert _strict(spark, f"{scratch}/faulty", out, faulty)["required_path"] == 1
+    assert table_rows(read_published(spark, out, "user_table")) == users
+
+
+def test_csv_field_that_does_not_convert_fails_the_load(spark, scratch):
+    # a made-up table whose second id is not a number
+    spark.createDataFrame([("1", "a"), ("x", "b")], "gender_id string, gender string").write.option("header", True).csv(f"{scratch}/odd-csv")
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ|parse"):
+        read_table(spark, f"{scratch}/odd-csv", "csv", "gender").collect()
+
+
 def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
     src = tempfile.mkdtemp(prefix="feed-src-", dir=scratch)
     out = f"{scratch}/stream-restart"
