@@ -186,6 +186,11 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item, with all their columns."""
-    held = staged(benchmark_matches(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct(), "held")
-    return docs.join(held, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item, with all their columns.
+
+    A row without id is told by its text.
+    """
+    name = F.coalesce(F.col("doc_id").cast("string"), F.md5(F.col("text").cast("binary")))
+    matches = benchmark_matches(docs.select(name.alias("name"), "text"), read_table(spark, folder, "benchmark"), id_col="name")
+    held = staged(matches.select(F.col("name").alias("held")).distinct(), "held")
+    return docs.join(held, name == held["held"], "left_anti")

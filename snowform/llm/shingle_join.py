@@ -353,9 +353,13 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without those that repeat another one, which has a smaller id."""
+    """Documents without those that repeat another one, which has a smaller id.
+
+    Of rows that share an id one stays; rows without id all stay.
+    """
     classes = staged(near_duplicate_classes(docs), "duplicates")
     repeats = classes.where("component_id <> doc_id").select("doc_id").distinct()
     kept = docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
-    repeated_ids = classes.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id"]) if repeated_ids else kept
+    if classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    return kept.dropDuplicates(["doc_id"]).where("doc_id is not null").unionByName(kept.where("doc_id is null"))

@@ -186,3 +186,17 @@ def test_words_encode_as_in_their_texts():
     want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     for _ in range(2):  # with words unknown, then known
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(texts)] == want
+
+
+def test_stages_keep_clean_rows_without_id(spark):
+    item = " ".join(f"item{n}" for n in range(20))
+    plain = [" ".join(f"{c}{n}" for n in range(30)) for c in "abc"]
+    rows = [(None, plain[0], 1), (None, plain[1], 2), (None, f"{plain[2]} {item}", 3), (4, plain[2], 4), (4, plain[2], 4), (5, plain[2], 5), (6, item, 6), (7, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held int")
+    folder = fresh_folder(spark, "stage-test")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    once = shingle_join.keep_one_of_each_class(spark, docs, folder)
+    assert sorted(r["held"] for r in once.collect()) == [1, 2, 3, 4, 6, 7]
+    clean = decontaminate.keep_clean_documents(spark, once, folder)
+    assert clean.columns == docs.columns
+    assert sorted(r["held"] for r in clean.collect()) == [1, 2, 4, 7]
