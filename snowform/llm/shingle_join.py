@@ -46,13 +46,15 @@ SHORT_SET, SHORT_SEGMENT = 32, 4
 BLOCK_SETS = 1000
 #: Bits of the filter that keeps texts outside all clusters from being shuffled.
 FILTER_BITS = 1 << 23
+#: Words whose hashes a Python process remembers, some 35 MB; it keeps them for the stages that follow.
+KNOWN_WORDS = 200_000
 _U = np.uint64
 _MIX = tuple(map(_U, (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)))
 
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > KNOWN_WORDS:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
