@@ -295,7 +295,7 @@ def publish_archive_profiles(
     Returns the built user table (before empty text is written as null).
     """
     out_root = out_root or fresh_folder(spark, "archive-publish")
-    good, bad = split_archive(archive_flat(spark, root, with_null_parent=True))
+    good, bad = split_archive(N.checkpointed(archive_flat(spark, root, with_null_parent=True)))
     _write_quarantine(bad, out_root)
     return _publish_good(good, out_root, allow_empty)["user_table"]
 
@@ -387,7 +387,7 @@ def merge_archive_and_feed(
     backfilled member keeps the smaller id.  Returns the built user table.
     """
     out_root = out_root or fresh_folder(spark, "merged-publish")
-    a_good, a_bad = split_archive(archive_flat(spark, root, with_null_parent=True))
+    a_good, a_bad = split_archive(N.checkpointed(archive_flat(spark, root, with_null_parent=True)))
     f_good, f_bad = split_feed(read_feed(spark, table_path(root, FEED_TABLE)))
     too_big = F.raise_error(F.lit("seq does not fit below the feed offset"))
     cols = ["seq", "page_id", "pos", *FLAT_FIELDS]
