@@ -1,18 +1,20 @@
-"""Find texts that quote or paraphrase benchmark items, and leave them out.
-
-Candidates come from latent semantic retrieval.  Items and overlapping passages of
-every text are weighted by TF-IDF over the items' words, with document counts of
-the whole corpus, and projected on the leading right singular vectors of the
-items' matrix, found by a distributed randomised SVD.  A passage whose cosine to
-an item reaches ``MIN_COSINE`` is then compared with it word by word: the longest
-common subsequence must hold ``MIN_SHARE`` of the item, or, for a paraphrase,
-``PARAPHRASE_SHARE`` of it along with most of its answer, which is the answer
-column if there is one and else the rarest words of the item.  Either way a match
-holds one of the item's rarest words at least, so passages without any such word are
-not projected.
-
-The items are handled ``ITEMS_PER_PASS`` at a time, so what every task holds is
-bounded however long the benchmark is.
+"""Find texts that quote or paraphrase benchmark items or parts of them, and leave them out.
+
+A text holds an item if it holds the item as a whole, one of the overlapping passages
+of ``PASSAGE`` words that longer items are cut into, or ``RUN`` consecutive words of it.
+Runs are looked up as they are.  Candidates for the rest come from latent semantic
+retrieval: items, their passages and overlapping windows of every text are weighted by
+TF-IDF over the items' words, with document counts of the whole corpus, and projected on
+the leading right singular vectors of the items' matrix, found by a distributed
+randomised SVD.  A window whose cosine to an item or passage reaches ``MIN_COSINE`` is
+then compared with it word by word: the longest common subsequence must hold
+``MIN_SHARE`` of it, or, for a paraphrase, ``PARAPHRASE_SHARE`` of it along with most of
+its answer, which is the answer column if there is one and else the rarest words.
+Either way some of its rarest words stand close together in the text, so only windows
+around such places are projected.
+
+The items are handled in passes of some ``PASSAGES_PER_PASS`` passages, so what every
+task holds is bounded however long the benchmark is.
 
 Defined results: null or empty texts and items match nothing; repeated items give
 one match for each item id; words are compared with A-Z lower-cased and without
@@ -28,12 +30,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowform.llm.staging import read_table, staged, text_bytes
+from snowform.llm.staging import blocks_for, read_table, staged, text_bytes
 
 WINDOW, STEP = 40, 20
-#: As many dimensions as items keep items of one language apart.
-RANK = ITEMS_PER_PASS = 500
-MIN_COSINE = 0.35
+PASSAGE, PASSAGE_STEP = 20, 10
+#: Texts that have nothing to do with an item share shorter runs of words with it.
+RUN = 13
+#: As many dimensions as passages keep passages of one language apart.
+RANK = PASSAGES_PER_PASS = 1000
+MIN_COSINE = 0.2
 MIN_SHARE = 0.7
 PARAPHRASE_SHARE = 0.5
 ANSWER_SHARE = 0.8
@@ -57,6 +62,81 @@ def common_words(a: list, b: list) -> int:
     return len(a) - row.bit_count()
 
 
+def passages_of(words: list) -> list[list]:
+    """Overlapping passages that cover a long item; none for one that is no longer than a passage."""
+    last = len(words) - PASSAGE
+    return [words[k:k + PASSAGE] for k in (*range(0, last, PASSAGE_STEP), last)] if last > 0 else []
+
+
+class RunIndex:
+    """All runs of ``RUN`` consecutive words of the items, given as word numbers."""
+
+    _POWERS = np.uint64(0x9E3779B97F4A7C15) ** np.arange(RUN, dtype=np.uint64)
+
+    def __init__(self, items: list[np.ndarray]):
+        runs = [np.lib.stride_tricks.sliding_window_view(n, RUN) for n in items if len(n) >= RUN]
+        self.runs = np.concatenate(runs) if runs else np.zeros((0, RUN), np.int64)
+        self.items = np.repeat([k for k, n in enumerate(items) if len(n) >= RUN], [len(r) for r in runs]).astype(np.int64)
+        keys = self._keys(self.runs)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.runs, self.items = keys[order], self.runs[order], self.items[order]
+
+    def _keys(self, runs: np.ndarray) -> np.ndarray:
+        return (runs.astype(np.uint64) * self._POWERS).sum(axis=1, dtype=np.uint64)
+
+    def find(self, number: np.ndarray, at: np.ndarray) -> list[tuple[int, int]]:
+        """Places in a text and items that have a run in common; ``at`` are the places of known words."""
+        if len(at) < RUN or not len(self.keys):
+            return []
+        starts = at[: len(at) - RUN + 1][at[RUN - 1:] - at[: len(at) - RUN + 1] == RUN - 1]
+        runs = np.lib.stride_tricks.sliding_window_view(number, RUN)[starts]
+        keys = self._keys(runs)
+        low, high = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
+        return [(int(starts[p]), int(self.items[r])) for p in np.flatnonzero(high > low)
+                for r in range(low[p], high[p]) if np.array_equal(self.runs[r], runs[p])]
+
+
+class RareWords:
+    """Finds the places of a text where a match of an item or passage is possible at all.
+
+    A match leaves out a bounded number of words.  So of the rarest words, taken as many
+    as that and some more, these some more at least stand within the compared region.
+    """
+
+    def __init__(self, rows: list[np.ndarray], weight: np.ndarray, answers: list[int], given: list[bool]):
+        """``answers`` has the number of answer words of each row, ``given`` whether they are others than its rarest."""
+        length = np.array([len(n) for n in rows])
+        more = np.maximum(1, length // 5)
+        missing = length - np.ceil(length * np.where(given, PARAPHRASE_SHARE, MIN_SHARE) - 1e-9).astype(np.int64)
+        rare = [np.unique(n[np.argsort(-weight[n], kind="stable")[:m]]) for n, m in zip(rows, missing + more)]
+        self.needed = np.where(given, more, np.minimum(more, np.maximum(1, np.ceil(np.array(answers) * ANSWER_SHARE - 1e-9)))).astype(np.int64)
+        self.length = length
+        words, owners = np.concatenate(rare), np.repeat(np.arange(len(rows)), [len(r) for r in rare])
+        self.owners = owners[np.argsort(words, kind="stable")]
+        self.ends = np.cumsum(np.bincount(words, minlength=len(weight)))
+        self.counts = np.diff(self.ends, prepend=0)
+
+    def windows(self, number: np.ndarray, at: np.ndarray, n_windows: int) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of windows, and of the rows that may match there."""
+        words = number[at]
+        counts = self.counts[words]
+        total = np.cumsum(counts)
+        where = np.repeat(at, counts)
+        row = self.owners[np.arange(len(where)) + np.repeat(self.ends[words] - total, counts)]
+        order = np.argsort(row, kind="stable")
+        where, row = where[order], row[order]
+        first = np.arange(len(row))
+        last = first + self.needed[row] - 1
+        first, last = first[last < len(row)], last[last < len(row)]
+        close = (row[first] == row[last]) & (where[last] - where[first] < WINDOW + 2 * self.length[row[first]])
+        row, start, end = row[first[close]], where[first[close]], where[last[close]]
+        low = np.maximum(0, -(-(end + 1 - WINDOW - self.length[row]) // STEP))
+        count = np.maximum(0, np.minimum(n_windows - 1, (start + self.length[row]) // STEP) - low + 1)
+        window = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+        pairs = np.unique(np.repeat(row, count) * n_windows + window)
+        return pairs % n_windows, pairs // n_windows
+
+
 def document_counts(texts: DataFrame, vocabulary: dict[bytes, int]) -> tuple[int, np.ndarray]:
     """Number of texts, and for each word of the vocabulary the number of texts that hold it."""
     def count(batches):
@@ -90,11 +170,11 @@ def singular_vectors(rows: DataFrame, width: int, rank: int = RANK, rounds: int
                     np.add.at(product, words, np.outer(weights, np.asarray(weights) @ basis[words]))
             some = np.flatnonzero(product.any(axis=1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(some, pa.int64()), pa.array(list(product[some]), pa.list_(pa.float64()))], ["word", "sums"])
+                [pa.array(some, pa.int64()), pa.array([x.tobytes() for x in product[some]], pa.binary())], ["word", "sums"])
 
         product = np.zeros(basis.shape)
-        for row in rows.mapInArrow(multiply, "word long, sums array<double>").toLocalIterator():
-            product[row["word"]] += row["sums"]
+        for row in rows.mapInArrow(multiply, "word long, sums binary").toLocalIterator():
+            product[row["word"]] += np.frombuffer(row["sums"])
         basis = np.linalg.qr(product)[0]
     return basis
 
@@ -106,7 +186,9 @@ def benchmark_matches(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     items = staged(benchmark.select(
         F.col(item_col).alias("item"), F.col(item_text_col).alias("text"), answer.cast("string").alias("answer")
     ).where("text is not null and item is not null"), "items")
-    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
+    length = F.size(F.split("text", r"\s+"))
+    passages = items.agg(F.sum(F.ceil(length / PASSAGE_STEP))).first()[0]
+    passes = blocks_for(passages, PASSAGES_PER_PASS)
     texts = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = None
     for k in range(passes):
@@ -127,7 +209,9 @@ def _match(texts: DataFrame, items: DataFrame, id_type: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     total, counts = document_counts(texts, vocabulary)
     weight = np.log((total + 2) / (counts + 1)) + 0.05
-    numbers = [np.array([vocabulary[w] for w in r[1]]) for r in rows]
+    # the items themselves come first, then their passages
+    parts = [(k, r[1]) for k, r in enumerate(rows)] + [(k, part) for k, r in enumerate(rows) for part in passages_of(r[1])]
+    numbers = [np.array([vocabulary[w] for w in part]) for _, part in parts]
     matrix = spark.createDataFrame(
         [(n.tolist(), weight[n].tolist()) for n in numbers], "words array<int>, weights array<double>")
     basis = (singular_vectors(matrix, len(vocabulary)) * weight[:, None]).astype(np.float32)
@@ -136,36 +220,51 @@ def _match(texts: DataFrame, items: DataFrame, id_type: str) -> DataFrame:
         return x / np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-9)
 
     latent = unit(np.stack([basis[n].sum(axis=0) for n in numbers]))
-    answers = [set(r[2]) or {r[1][k] for k in np.argsort(-weight[n], kind="stable")[: max(2, len(n) // 3)]}
-               for r, n in zip(rows, numbers)]
-    telling = np.zeros(len(vocabulary), bool)
-    for n, wanted in zip(numbers, answers):
-        telling[n[np.argsort(-weight[n], kind="stable")[: int(len(n) * (1 - MIN_SHARE)) + 1]]] = True
-        telling[[vocabulary[w] for w in wanted if w in vocabulary]] = True
-    shared = spark.sparkContext.broadcast((vocabulary, basis, latent, rows, answers, telling))
+    given = [p < len(rows) and bool(rows[p][2]) for p in range(len(parts))]
+    answers = [set(rows[k][2]) if own else {part[j] for j in np.argsort(-weight[n], kind="stable")[: max(2, len(n) // 3)]}
+               for (k, part), n, own in zip(parts, numbers, given)]
+    rare = RareWords(numbers, weight, [len(a) for a in answers], given)
+    shared = spark.sparkContext.broadcast(
+        (vocabulary, basis, latent, [r[0] for r in rows], parts, answers, rare, RunIndex(numbers[: len(rows)])))
 
     def matches(words: list[bytes]):
-        vocabulary, basis, latent, rows, answers, telling = shared.value
+        vocabulary, basis, latent, names, parts, answers, rare, runs = shared.value
         number = np.fromiter(map(vocabulary.get, words, repeat(-1)), np.int64, len(words))
         at = np.flatnonzero(number >= 0)
-        number = number[at]
-        rare = at[telling[number]]
-        starts = np.arange(0, max(1, len(words) - WINDOW + STEP), STEP)
-        starts = starts[np.searchsorted(rare, starts + WINDOW) > np.searchsorted(rare, starts)]
-        if not len(starts):
-            return
-        first, end = np.searchsorted(at, starts), np.searchsorted(at, starts + WINDOW)
-        cosine = unit(np.stack([basis[number[a:b]].sum(axis=0) for a, b in zip(first, end)])) @ latent.T
+        n_windows = len(range(0, max(1, len(words) - WINDOW + STEP), STEP))
+
+        def cosines(window, part):
+            used, place = np.unique(window, return_inverse=True)
+            first, end = np.searchsorted(at, used * STEP), np.searchsorted(at, used * STEP + WINDOW)
+            projected = unit(np.stack([basis[number[at[a:b]]].sum(axis=0) for a, b in zip(first, end)]))
+            return np.concatenate([np.einsum("ij,ij->i", projected[place[k:k + 1000]], latent[part[k:k + 1000]]) for k in range(0, len(part), 1000)])
+
+        def region(window, wanted):
+            return words[max(0, window * STEP - len(wanted)): window * STEP + WINDOW + len(wanted)]
+
+        def share_of_item(window, item):
+            wanted = parts[item][1]
+            return common_words(wanted, region(window, wanted)) / len(wanted)
+
         seen = set()
-        for p, k in zip(*np.nonzero(cosine >= MIN_COSINE)):
-            if k in seen:
-                continue
-            item, wanted, _ = rows[k]
-            region = words[max(0, starts[p] - len(wanted)): starts[p] + WINDOW + len(wanted)]
-            share = common_words(wanted, region) / len(wanted)
-            if share >= MIN_SHARE or share >= PARAPHRASE_SHARE and len(answers[k] & set(region)) >= ANSWER_SHARE * len(answers[k]):
-                seen.add(k)
-                yield item, float(cosine[p, k]), share
+        window, part = rare.windows(number, at, n_windows)
+        if len(window):
+            cosine = cosines(window, part)
+            close = np.flatnonzero(cosine >= MIN_COSINE)
+            for c in close[np.lexsort((part[close], window[close], part[close] >= len(names)))]:
+                item, wanted = parts[part[c]]
+                if item in seen:
+                    continue
+                near = region(window[c], wanted)
+                share = common_words(wanted, near) / len(wanted)
+                if share >= MIN_SHARE or share >= PARAPHRASE_SHARE and len(answers[part[c]] & set(near)) >= ANSWER_SHARE * len(answers[part[c]]):
+                    seen.add(item)
+                    yield names[item], float(cosine[c]), share_of_item(window[c], item)
+        for place, item in runs.find(number, at):
+            if item not in seen:
+                seen.add(item)
+                window = min(place // STEP, n_windows - 1)
+                yield names[item], float(cosines(np.array([window]), np.array([item]))[0]), share_of_item(window, item)
 
     def search(batches):
         for batch in batches:

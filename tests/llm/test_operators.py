@@ -148,6 +148,21 @@ def test_quotes_and_paraphrases_of_items_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(0, 0), (1, 1)]
 
 
+def test_parts_of_long_items_are_found(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    filler = lambda n: [word() for _ in range(n)]
+    items = [filler(200), filler(50), filler(50)]
+    changed = [w if n % 8 else word() for n, w in enumerate(items[0][40:140])]
+    # made-up texts: half an item, a changed part of one, a run across two passages, a few words only
+    texts = [filler(70) + items[0][:100] + filler(90), filler(33) + changed + filler(5), filler(8) + items[1][8:21] + filler(300),
+             items[2][5:12] + filler(60), items[1][:25] + filler(50) + items[2][25:]]
+    df = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(i)) for n, i in enumerate(items)], "item_id long, text string")
+    got = decontaminate.benchmark_matches(df, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(0, 0), (1, 0), (2, 1), (4, 1), (4, 2)]
+
+
 def test_quality_model_tells_held_out_texts_apart():
     rng = random.Random(4)
     word = lambda: "".join(rng.choices("abcdefgh", k=rng.randrange(2, 9)))
