@@ -1,8 +1,10 @@
 """Licences of files, found by text and inherited along directories.
 
-Every line of a file, and a licence file as a whole, is compared with licence
-templates by the cosine of sparse TF-IDF vectors; the best template from
-``MIN_COSINE`` on is the file's own licence.  A file without one inherits from the
+Windows of about a template's length slide over the words of a file, across its lines,
+wherever a word speaks of licensing.  They, and a licence file as a whole, are compared
+with licence templates by the cosine of sparse TF-IDF vectors; the best template from
+``MIN_COSINE`` on is the file's own licence.  Words that name a licence must be there,
+and no other version or variant, as notices of different licences are else alike.  A file without one inherits from the
 nearest directory above it that holds a licence file.  Directories, not files, are
 joined to their ancestors, so a folder with many files costs one row.
 
@@ -16,6 +18,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -36,7 +39,24 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 ]
+#: Tags and header lines; compared like the templates.
+SHORT_FORMS = [
+    ("MIT", "Licensed under the MIT License."),
+    ("MIT", "SPDX-License-Identifier: MIT"),
+    ("Apache-2.0", "Released under the Apache License 2.0."),
+    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("GPL-3.0", "Licensed under the GPL, version 3."),
+    ("GPL-3.0", "Released under the GNU GPL v3."),
+    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-or-later"),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("CC-BY-NC-4.0", "SPDX-License-Identifier: CC-BY-NC-4.0"),
+]
 _WORD = re.compile(r"[a-z0-9]+")
+_TELLING = re.compile(r"licen[sc]|permi|redistribut|copyright|spdx|gpl")
+_NAMES = {"mit", "apache", "gpl", "gnu", "bsd", "cc", "nc", "creative", "noncommercial"}
+_VARIANTS = {"lesser", "affero", "sa", "nd", "sharealike", "noderivatives", "noderivs"}
+_VERSION = re.compile(r"v?([1-9])")
 _LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying)(\.[a-z]+)?$"
 
 
@@ -48,6 +68,13 @@ class TemplateIndex:
         spread = Counter(w for c in counts for w in c)
         self.names = [name for name, _ in templates]
         self.weight = {w: math.log(1 + len(templates) / n) for w, n in spread.items()}
+        self.named = [c.keys() & _NAMES for c in counts]
+        self.variants = [c.keys() & _VARIANTS for c in counts]
+        self.versions = [_versions(c) for c in counts]
+        self.lengths: dict[int, list[int]] = {}
+        for k, c in enumerate(counts):
+            for length in {c.total(), c.total() * 5 // 4}:
+                self.lengths.setdefault(length, []).append(k)
         self.unknown = math.log(1 + len(templates))
         self.postings: dict[str, list[tuple[int, float]]] = {}
         for k, c in enumerate(counts):
@@ -55,32 +82,53 @@ class TemplateIndex:
             for w, n in c.items():
                 self.postings.setdefault(w, []).append((k, n * self.weight[w] / norm))
 
-    def best(self, text: str) -> tuple[float, str | None]:
-        counts = Counter(_WORD.findall(text.lower()))
-        dots: dict[int, float] = {}
-        for w in counts.keys() & self.postings.keys():
-            for k, value in self.postings[w]:
-                dots[k] = dots.get(k, 0.0) + counts[w] * self.weight[w] * value
+    def best(self, words: list[str], among: list[int]) -> tuple[float, str | None]:
+        """The highest cosine of ``words`` to one of the templates ``among``, and its licence."""
+        counts = Counter(words)
+        dots = {k: 0.0 for k in among if self.named[k] <= counts.keys()}
         if not dots:
             return 0.0, None
-        norm = math.sqrt(sum((n * self.weight.get(w, self.unknown)) ** 2 for w, n in counts.items()))
+        for w in counts.keys() & self.postings.keys():
+            for k, value in self.postings[w]:
+                if k in dots:
+                    dots[k] += counts[w] * self.weight[w] * value
+        norm = math.sqrt(sum((n * self.weight.get(w, self.unknown)) ** 2 for w, n in counts.items())) or 1.0
         k = max(dots, key=lambda k: (dots[k], -k))
         return dots[k] / norm, self.names[k]
 
+    def _fits(self, k: int, near: list[str]) -> bool:
+        """Whether ``near`` speaks of no other version or variant than template ``k``."""
+        found = _versions(near) if self.versions[k] else set()
+        return _VARIANTS.intersection(near) <= self.variants[k] and (not found or bool(found & self.versions[k]))
+
     def scan(self, text: str | None, whole: bool) -> str | None:
-        """Licence of the best line, or of a licence file's whole text."""
-        telling = "licens", "permi", "redistribut", "copyright"
-        lines = [x for x in (text or "").split("\n") if any(t in x.lower() for t in telling)]
-        score, name = max((self.best(x) for x in [*lines, *([text] if whole and text else [])]), default=(0.0, None), key=lambda s: s[0])
+        """Licence of the best window, or of a licence file's whole text."""
+        lower = (text or "").lower()
+        if not whole and not _TELLING.search(lower):
+            return None
+        words = _WORD.findall(lower)
+        telling = [k for k, w in enumerate(words) if _TELLING.match(w)]
+        found = [self.best(words, range(len(self.names)))] if whole else []
+        for length, among in self.lengths.items():
+            last, step = max(0, len(words) - length), max(1, length // 8)
+            for start in sorted({min(k, last) for t in telling for k in range(max(0, t - length + 1), t + 1, step)}):
+                # a version may follow right after the window
+                near = words[start:start + length + 3]
+                found.append(self.best(words[start:start + length], [k for k in among if self._fits(k, near)]))
+        score, name = max(found, default=(0.0, None), key=lambda s: s[0])
         return name if score >= MIN_COSINE else None
 
 
+def _versions(words: Iterable[str]) -> set[str]:
+    return {m[1] for w in words if (m := _VERSION.fullmatch(w))}
+
+
 def _parent(path: Column | str) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
 def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text", id_col: str = "doc_id",
-                  templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+                  templates: list[tuple[str, str]] = TEMPLATES + SHORT_FORMS) -> DataFrame:
     """Return ``id_col``, ``path_col``, ``license`` and ``found_in`` (the file itself or the licence file it inherits from)."""
     index = TemplateIndex(templates)
 

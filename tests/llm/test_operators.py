@@ -186,6 +186,27 @@ def test_files_inherit_the_nearest_licence(spark):
     assert got == {1: "MIT", 2: "GPL-3.0", 3: "GPL-3.0", 4: "MIT", 5: None, 6: "MIT", 7: None}
 
 
+def test_notices_inside_other_text_are_found():
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES + license_scan.SHORT_FORMS)
+    prose = "the tool reads a table and writes it again in another order "
+    wrapped = license_scan.TEMPLATES[1][1].replace(" and ", " and\n * ").replace(" to ", "\n * to ")
+    # made-up file texts
+    want = {
+        "# Copyright 2021 A. Writer. Licensed under the MIT license. See LICENSE in the project root for details.": "MIT",
+        "// SPDX-License-Identifier: MIT\nint main() {}": "MIT",
+        "/* SPDX-License-Identifier: Apache-2.0 */ " + prose: "Apache-2.0",
+        prose * 3 + "and is released under the MIT License while " + prose * 3: "MIT",
+        prose + wrapped + prose: "MIT",
+        prose + "licensed under the GNU General Public License, version 3, " + prose: "GPL-3.0",
+        "SPDX-License-Identifier: MPL-2.0": None,
+        "Licensed under the GNU General Public License, version 2. " + prose: None,
+        "Licensed under CC BY-NC-SA 4.0.": None,
+        prose + "copyright and permission are words of a licence " + prose: None,
+    }
+    assert {text: index.scan(text, False) for text in want} == want
+    assert all(index.scan(f"{prose}{text} {prose}", False) == name for name, text in license_scan.TEMPLATES + license_scan.SHORT_FORMS)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     assert shingle_join.near_duplicate_classes(none).count() == 0
