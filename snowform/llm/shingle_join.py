@@ -357,11 +357,14 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without those that repeat another one, which has a smaller id.
 
-    Of rows that share an id one stays; rows without id all stay.
+    If ids repeat or are missing, rows are told apart by their place instead, so
+    different texts stay whatever their ids are, and of copies the first row stays.
     """
-    classes = staged(near_duplicate_classes(docs), "duplicates")
-    repeats = classes.where("component_id <> doc_id").select("doc_id").distinct()
-    kept = docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
-    if classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.dropDuplicates(["doc_id"]).where("doc_id is not null").unionByName(kept.where("doc_id is null"))
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        classes = staged(near_duplicate_classes(docs), "duplicates")
+        return docs.join(classes.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    placed = staged(docs.withColumn("_place", F.monotonically_increasing_id()), "placed")
+    classes = staged(near_duplicate_classes(placed.select(F.col("_place").alias("doc_id"), "text")), "duplicates")
+    repeats = classes.where("component_id <> doc_id").select(F.col("doc_id").alias("_place"))
+    # texts without words are in no class
+    return placed.join(repeats, "_place", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)

@@ -236,3 +236,10 @@ def test_stages_keep_clean_rows_without_id(spark):
     clean = decontaminate.keep_clean_documents(spark, once, folder)
     assert clean.columns == docs.columns
     assert sorted(r["held"] for r in clean.collect()) == [1, 2, 4, 7]
+
+
+def test_different_texts_that_share_an_id_stay(spark):
+    plain = [" ".join(f"{c}{n}" for n in range(30)) for c in "abc"]
+    rows = [(1, plain[0], 1), (1, plain[1], 2), (1, plain[0], 3), (None, plain[2], 4), (None, plain[2], 5), (2, plain[1], 6), (3, None, 7), (3, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held int").coalesce(1)
+    assert sorted(r["held"] for r in shingle_join.keep_one_of_each_class(spark, docs, "").collect()) == [1, 2, 4, 7]
