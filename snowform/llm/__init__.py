@@ -13,4 +13,7 @@ at its end, the query that applies it to a folder of tables:
 * ``token_files``        - token ids in seekable, checksummed binary files
 * ``warc_files``         - deterministic, deduplicated WARC archives
 * ``license_scan``       - licences of files, inherited along directories
+* ``ranked_search``      - exact ranked word search over bit-sliced Bloom signatures
+* ``repeats``            - passages that earlier documents hold already, cut out
+* ``merkle_manifest``    - a Merkle tree over a table, with the proof of every row
 """

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from snowform.session import fresh_folder
 
+#: Words whose hashes a Python process remembers, some 35 MB.
+KNOWN_WORDS = 200_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -36,3 +43,35 @@ def blocks_for(total_bytes: int | None, block_bytes: int) -> int:
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """UTF-8 bytes of every text, null as empty."""
     return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
+
+
+def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts hold ``most_bytes`` at most, or a single row."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    first = total = 0
+    for k, size in enumerate(sizes.tolist()):
+        if k > first and total + size > most_bytes:
+            yield batch.slice(first, k - first)
+            first, total = k, 0
+        total += size
+    if first < batch.num_rows:
+        yield batch.slice(first)
+
+
+class WordHashes(dict):
+    """64-bit hashes of words, remembered for the ``KNOWN_WORDS`` latest ones."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        value = self[word] = xxhash.xxh64_intdigest(word)
+        return value
+
+    def of_texts(self, texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the words of all texts, one text after the other, and where each text ends."""
+        parts, ends = [], [0]
+        for text in texts:
+            words = text.split()
+            parts.append(np.fromiter(map(self.__getitem__, words), np.uint64, len(words)))
+            ends.append(ends[-1] + len(words))
+        return np.concatenate(parts) if parts else np.empty(0, np.uint64), np.array(ends[1:], np.int64)
