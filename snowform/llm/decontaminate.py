@@ -36,8 +36,8 @@ WINDOW, STEP = 40, 20
 PASSAGE, PASSAGE_STEP = 20, 10
 #: Texts that have nothing to do with an item share shorter runs of words with it.
 RUN = 13
-#: As many dimensions as passages keep passages of one language apart.
-RANK = PASSAGES_PER_PASS = 1000
+#: Dimensions of the latent space, and passages whose windows are searched for in one scan of the texts.
+RANK, PASSAGES_PER_PASS = 200, 5000
 MIN_COSINE = 0.2
 MIN_SHARE = 0.7
 PARAPHRASE_SHARE = 0.5
@@ -276,7 +276,9 @@ def _match(texts: DataFrame, items: DataFrame, id_type: str) -> DataFrame:
                 kinds[1] = pa.int32()
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["id", "item", "cosine", "share"])
 
-    return texts.mapInArrow(search, schema)
+    found = staged(texts.mapInArrow(search, schema), "matches")
+    shared.destroy()
+    return found
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
