@@ -181,8 +181,9 @@ def learn_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id
 
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # the sample holds at most max_rows pairs of numbers, whatever the size of the corpus
-    rows = texts.join(F.broadcast(sample), "id").select("id", "label", features("text").alias("x")).toPandas()
-    rows = rows.sort_values(["id", "label"], kind="stable").head(max_rows)
+    rows = texts.join(F.broadcast(sample), "id").select("id", "label", features("text").alias("x"))
+    # ids may repeat in the texts too
+    rows = rows.orderBy("id", "label", "x").limit(max_rows).toPandas()
     x = np.array(rows["x"].tolist(), dtype=float).reshape(len(rows), len(FEATURES))
     return fit(x, rows["label"].to_numpy(dtype=float))
 
