@@ -42,6 +42,8 @@ _SLICES = 16
 #: Sets of up to so many shingles index one-deletion neighbourhoods where segments would be shorter, on average,
 #: than ``SHORT_SEGMENT``.  Larger sets would pay for every shingle, and their segments tell enough.
 SHORT_SET, SHORT_SEGMENT = 32, 4
+#: Hashes by which a set can be dealt to segments.
+DEALS = 8
 #: Sets compared with each other by one task.
 BLOCK_SETS = 1000
 #: Bits of the filter that keeps texts outside all clusters from being shuffled.
@@ -95,6 +97,27 @@ def _band_edges(percent: int) -> np.ndarray:
     return np.array(edges)
 
 
+def _segment_entries(shingles: np.ndarray, cost: np.ndarray, segments: int, deal: int,
+                     cheapest: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Segments of a set, what they add up to, and how many shingles that covers.
+
+    These are the ``cheapest`` segments, or all of them, whole and with each one of their shingles left out.
+    """
+    value, place = _mix(shingles, 1), _mix(shingles, 2)
+    for _ in range(deal):
+        place = _mix(place, 2)
+    where = ((place >> _U(32)) % _U(segments)).astype(np.int64)
+    total, size = np.zeros(segments, _U), np.bincount(where, minlength=segments)
+    np.add.at(total, where, value)
+    if cheapest is None:
+        return (np.concatenate([np.arange(segments), where]), np.concatenate([total, total[where] - value]),
+                np.concatenate([size, size[where] - 1]))
+    rarest = np.full(segments, np.iinfo(np.int64).max)
+    np.minimum.at(rarest, where, cost)
+    segment = np.lexsort((total, rarest))[:cheapest]
+    return segment, total[segment], size[segment]
+
+
 def index_entries(shingles: np.ndarray, cost: np.ndarray, percent: int) -> np.ndarray:
     """64-bit index entries of a set; two sets that reach the threshold share one at least.
 
@@ -105,7 +128,6 @@ def index_entries(shingles: np.ndarray, cost: np.ndarray, percent: int) -> np.nd
     if partner == n and (100 - percent) * (2 * n) // (100 + percent) == 0:
         return np.empty(0, _U)  # only an equal set can reach the threshold
     own = int(np.searchsorted(edges, n, side="right")) - 1
-    value, place = _mix(shingles, 1), _mix(shingles, 2) >> _U(32)
     for band in (own, own + 1):
         lowest, highest = int(edges[band]), int(edges[band + 1]) - 1
         if partner < lowest:
@@ -115,18 +137,14 @@ def index_entries(shingles: np.ndarray, cost: np.ndarray, percent: int) -> np.nd
         neighbours = lowest < min(SHORT_SET, SHORT_SEGMENT * segments)
         if neighbours:
             segments = most // 2 + 1
-        where = (place % _U(segments)).astype(np.int64)
-        total = np.zeros(segments, _U)
-        np.add.at(total, where, value)
-        if neighbours:
-            total, segment = np.concatenate([total, total[where] - value]), np.concatenate([np.arange(segments), where])
-        else:
-            rarest = np.full(segments, np.iinfo(np.int64).max)
-            np.minimum.at(rarest, where, cost)
-            differ = (100 - percent) * (n + min(highest, partner)) // (100 + percent)
-            segment = np.lexsort((total, rarest))[:differ + 1]
-            total = total[segment]
-        found.append(_mix(total + _mix(segment.astype(_U) + _U(band << 40), 3), 0))
+        differ = (100 - percent) * (n + min(highest, partner)) // (100 + percent)
+        for deal in range(DEALS):
+            segment, total, size = _segment_entries(shingles, cost, segments, deal, None if neighbours else differ + 1)
+            kept = size > 0 if deal < DEALS - 1 else size >= 0
+            key = segment[kept].astype(_U) + _U((band << 40) + (deal << 32))
+            found.append(_mix(total[kept] + _mix(key, 3), 0))
+            if kept.all():
+                break
     return np.concatenate(found) if found else np.empty(0, _U)
 
 
@@ -358,13 +376,17 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Documents without those that repeat another one, which has a smaller id.
 
     If ids repeat or are missing, rows are told apart by their place instead, so
-    different texts stay whatever their ids are, and of copies the first row stays.
+    different texts stay whatever their ids are.  Missing ids count as the largest.
     """
     if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
         classes = staged(near_duplicate_classes(docs), "duplicates")
         return docs.join(classes.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    placed = staged(docs.withColumn("_place", F.monotonically_increasing_id()), "placed")
-    classes = staged(near_duplicate_classes(placed.select(F.col("_place").alias("doc_id"), "text")), "duplicates")
-    repeats = classes.where("component_id <> doc_id").select(F.col("doc_id").alias("_place"))
-    # texts without words are in no class
-    return placed.join(repeats, "_place", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    place = "place"
+    while place in docs.columns:
+        place += "_"
+    placed = staged(docs.withColumn(place, F.monotonically_increasing_id()), "placed")
+    classes = staged(near_duplicate_classes(placed, id_col=place), "duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", place))
+    kept = placed.select(place, "doc_id").join(classes, place).groupBy("component_id").agg(first.alias("first"))
+    # texts without words are in classes of their own
+    return placed.join(kept.select(f"first.{place}"), place, "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)

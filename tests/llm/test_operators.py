@@ -69,6 +69,21 @@ def test_index_entries_meet_for_every_pair_above_the_threshold():
                 assert len(np.intersect1d(*entries)), (percent, len(a), len(b), both)
 
 
+def test_unrelated_short_sets_share_hardly_any_index_entry():
+    rng = np.random.default_rng(4)
+    for size in (6, 8, 9, 34):
+        entries = [np.unique(shingle_join.index_entries(np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64)), np.zeros(size, np.int64), 80))
+                   for _ in range(4000)]
+        assert np.unique(np.concatenate(entries), return_counts=True)[1].max() <= 3
+
+
+def test_of_copies_the_smallest_id_stays_even_where_ids_repeat(spark):
+    same, other = "these five words and more of them", "quite another text of some seven words"
+    rows = [(9, same, 1), (4, same, 2), (None, same, 3), (7, other, 4), (7, "a third text that shares its id only", 5), (2, " ", 6)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, place int").coalesce(1)
+    assert sorted(r["place"] for r in shingle_join.keep_one_of_each_class(spark, df, "").collect()) == [2, 4, 5, 6]
+
+
 def test_ids_equal_the_tokenizers_and_decode_to_the_text(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe_codec.RANK_FILE)
     encoding = bpe_codec._encoding(path)
