@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowform.llm.components import connected_components
-from snowform.llm.staging import read_table, shuffle_partitions, staged, text_bytes
+from snowform.llm.staging import read_table, shuffle_partitions, staged, text_bytes, text_slices
 
 #: Counters, by hash, of the sets that hold a shingle.
 COUNTERS = 1 << 20
@@ -44,6 +44,8 @@ _SLICES = 16
 SHORT_SET, SHORT_SEGMENT = 32, 4
 #: Hashes by which a set can be dealt to segments.
 DEALS = 8
+#: Text that a task holds as sets at a time.
+SLICE_BYTES = 8 << 20
 #: Sets compared with each other by one task.
 BLOCK_SETS = 1000
 #: Bits of the filter that keeps texts outside all clusters from being shuffled.
@@ -152,19 +154,16 @@ def _describe(width: int):
     """Sizes and ids of every row's set, and at the end of a task how many sets hold each shingle."""
     def run(batches):
         counts, seen = np.zeros(COUNTERS, np.int64), set()
-        for batch in batches:
-            sets = [shingle_set(t, width) for t in text_bytes(batch.column("text"))]
+        for part in (part for batch in batches for part in text_slices(batch, "text", SLICE_BYTES)):
+            sets = [shingle_set(t, width) for t in text_bytes(part.column("text"))]
             ids = [_set_id(s) for s in sets]
-            new = []
             for key, shingles in zip(ids, sets):
                 if key not in seen:
                     seen.add(key)
-                    new.append(shingles)
-            if new:
-                counts += np.bincount((np.concatenate(new) >> _U(44)).astype(np.int64), minlength=COUNTERS)
-            empty = pa.nulls(batch.num_rows)
+                    np.add.at(counts, (shingles >> _U(44)).astype(np.int64), 1)
+            empty = pa.nulls(part.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(map(len, sets), pa.int64()), pa.array([i[0] for i in ids], pa.int64()),
+                [part.column("id"), pa.array(map(len, sets), pa.int64()), pa.array([i[0] for i in ids], pa.int64()),
                  pa.array([i[1] for i in ids], pa.int64()), empty.cast(pa.int32()), empty.cast(pa.binary())],
                 ["id", "size", "set_a", "set_b", "slice", "counts"])
         if counts.any():
@@ -207,9 +206,9 @@ def candidate_links(texts: DataFrame, common: np.ndarray, width: int, percent: i
 
     def index(batches):
         seen = set()
-        for batch in batches:
+        for part in (part for batch in batches for part in text_slices(batch, "text", SLICE_BYTES)):
             entries, owners = [np.empty(0, _U)], []
-            for text in text_bytes(batch.column("text")):
+            for text in text_bytes(part.column("text")):
                 shingles = shingle_set(text, width)
                 key = _set_id(shingles)[0]
                 if len(shingles) and key not in seen:
@@ -218,7 +217,7 @@ def candidate_links(texts: DataFrame, common: np.ndarray, width: int, percent: i
                     owners.append((key, len(entries[-1])))
             sets = np.repeat(np.array([o[0] for o in owners], np.int64), [o[1] for o in owners]) if owners else np.empty(0, np.int64)
             entries = np.concatenate(entries).view(np.int64)
-            # equal entries within a batch are joined here, so a large group sends few rows
+            # equal entries within a slice are joined here, so a large group sends few rows
             first, order, links = _join_equal(entries, sets)
             kept = order[first]
             yield _rows(entries[kept], sets[kept], np.full(len(kept), -1))
