@@ -197,7 +197,7 @@ def parquet_publish(spark: SparkSession, root: str, out_root: str | None = None)
 QUARANTINE_SCHEMA = "page_id bigint, pos int, reason string"
 
 
-def _split(flagged: DataFrame, flags: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
+def split_records(flagged: DataFrame, flags: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
     """Good rows (no flag set) and one quarantine row per (record, set flag)."""
     any_bad = None
     for _, c in flags:
@@ -232,7 +232,7 @@ def split_archive(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
     Page copies stay among the good records, where they change no member; few
     records are bad, so copies are removed from the quarantine after the checks.
     """
-    good, bad = _split(rule_flags(flat), ARCHIVE_FLAGS)
+    good, bad = split_records(rule_flags(flat), ARCHIVE_FLAGS)
     return good, bad.distinct()
 
 
@@ -255,7 +255,7 @@ def checked_feed(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def split_feed(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good flat records, quarantine rows) of a response feed."""
     records, bad_pages = checked_feed(pages)
-    good, bad = _split(records, FEED_FLAGS)
+    good, bad = split_records(records, FEED_FLAGS)
     return good, bad.unionByName(
         bad_pages.select("page_id", F.lit(None).cast("int").alias("pos"), F.lit("bad_body").alias("reason")))
 
