@@ -236,28 +236,46 @@ def split_archive(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad.distinct()
 
 
-def checked_feed(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(flat records with a flag for each broken rule, ids of bad pages) of a response feed.
+#: Pages whose parsed records lie in one folder of a store.
+PAGE_GROUP = 1024
+
+
+def parse_records(pages: DataFrame) -> DataFrame:
+    """The records of every page's response as flat text, with ``page_group`` and the ``request_id`` they came with.
 
-    Written once: each body is parsed once, every leaf is read from the record
-    variant in one pass, and the checks work on plain text columns.  A page
-    without records gives one row without position.
+    A page without records gives one row without position.  Write the result before
+    any rule is checked: each body is then parsed once, every leaf is read from the
+    record variant in one pass, and the checks work on plain text columns.
     """
     parsed = parse_pages(page_responses(pages))
-    rows = N.checkpointed(
-        parsed.select("page_id", "parsed", F.posexplode_outer("results").alias("pos", "rec"))
-        .select("page_id", "parsed", "pos", *_leaf_columns(), any_path_missing("rec").alias("_missing"))
+    return (
+        parsed.select("page_id", "request_id", "parsed", F.posexplode_outer("results").alias("pos", "rec"))
+        .select("page_id", "request_id", "parsed", "pos", *_leaf_columns(), any_path_missing("rec").alias("_missing"),
+                F.floor(F.col("page_id") / PAGE_GROUP).alias("page_group"))
     )
-    records = rows.where("pos is not null").withColumn("seq", record_seq("page_id", "pos"))
-    return rule_flags(records), rows.where("not parsed").select("page_id")
+
+
+def feed_records(rows: DataFrame) -> DataFrame:
+    """Written rows of ``parse_records`` that are records, with a flag for each broken rule."""
+    return rule_flags(rows.where("pos is not null").withColumn("seq", record_seq("page_id", "pos")))
+
+
+def checked_feed(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(flat records with a flag for each broken rule, ids of bad pages) of a response feed."""
+    rows = N.checkpointed(parse_records(pages))
+    return feed_records(rows), rows.where("not parsed").select("page_id")
+
+
+def split_feed_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good flat records, quarantine rows) of written rows of ``parse_records``."""
+    good, bad = split_records(feed_records(rows), FEED_FLAGS)
+    return good, bad.unionByName(rows.where("not parsed").select(
+        "page_id", F.lit(None).cast("int").alias("pos"), F.lit("bad_body").alias("reason")))
 
 
 def split_feed(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good flat records, quarantine rows) of a response feed."""
-    records, bad_pages = checked_feed(pages)
-    good, bad = split_records(records, FEED_FLAGS)
-    return good, bad.unionByName(
-        bad_pages.select("page_id", F.lit(None).cast("int").alias("pos"), F.lit("bad_body").alias("reason")))
+    return split_feed_rows(N.checkpointed(parse_records(pages)))
 
 
 def _leaf_columns() -> list[F.Column]:

@@ -1,12 +1,15 @@
 """Keyed tables that grow by merges, matched against new members without moving what is stored.
 
-Every member is stored with a digest of its natural key.  The large tables are kept in
-buckets of that digest, so a merge shuffles only its own new members to where their
-bucket lies; of the stored side it reads digests and ids.
+Every member is stored with a digest of its natural key and with ``first_seq``, its place
+in the order of ids.  The large tables are kept in buckets of the digest, so a merge
+shuffles only its own new members to where their bucket lies; of the stored side it reads
+digests and ids.
 
 A merge appends its members under its own number and is committed by a row in
-``merges``, which also holds the largest id of every table.  Readers take committed
-merges only, so a merge that failed half-way leaves nothing behind that counts.
+``merges``.  Readers take committed merges only, so a merge that failed half-way leaves
+nothing behind that counts.  A merge can replace all members from some ``first_seq`` on,
+as a late page does that renumbers what follows it: what stands before stays where it is,
+and how many members that is follows from stored counts.
 """
 
 from __future__ import annotations
@@ -21,7 +24,11 @@ from pyspark.sql import functions as F
 
 from snowform.sinks.landing import read_store
 
-_LOG = "merge_id string, buckets int, largest map<string,bigint>, batches map<string,string>"
+_LOG = "merge_id string, buckets int, since bigint, batches map<string,string>"
+#: Members are counted for every ``2 ** COUNT_BITS`` places, that is 16 pages of records.
+COUNT_BITS = 24
+#: Merges whose members are read side by side before they are put together.
+MOST_MERGES = 64
 
 
 def key_digest(key: Sequence[str]) -> Column:
@@ -36,9 +43,8 @@ class KeyedStore:
         self.spark, self.root, self.bucketed = spark, root.rstrip("/"), set(bucketed)
         log = read_store(spark, f"{self.root}/merges")
         rows = [] if log is None else log.orderBy("merge_id").collect()  # one row for each merge
-        self.committed = [r["merge_id"] for r in rows]
+        self.committed = [(r["merge_id"], r["since"]) for r in rows]
         self.buckets = rows[0]["buckets"] if rows else int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.largest: dict[str, int] = dict(rows[-1]["largest"]) if rows else {}
         #: What each merged batch of records looked like, by its name.
         self.batches = {name: mark for r in rows for name, mark in r["batches"].items()}
         self.merge_id = self._new_merge()
@@ -55,11 +61,31 @@ class KeyedStore:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {clustered} LOCATION '{path}'")
         return table
 
-    def members(self, name: str, columns: str) -> DataFrame:
-        """All committed members of a table; ``columns`` is its schema."""
+    def _live(self, first_seq: str, before: int | None = None) -> Column:
+        """Whether a row is committed and was not replaced by a later merge."""
+        limit, limits = before, {}
+        for merge, since in reversed(self.committed):
+            if limit is None or since is None or since < limit:
+                limits.setdefault(limit, []).append(merge)
+            limit = limit if since is None else since if limit is None else min(limit, since)
+        live = F.lit(False)
+        for limit, merges in limits.items():
+            held = F.col("merge_id").isin(merges)
+            live = live | (held if limit is None else held & (F.col(first_seq) < limit))
+        return live
+
+    def members(self, name: str, columns: str, before: int | None = None) -> DataFrame:
+        """All members of a table, or those ``before`` some ``first_seq``; ``columns`` is its schema."""
         table = self._table(name, f"{columns}, merge_id string")
         self.spark.catalog.refreshTable(table)
-        return self.spark.table(table).where(F.col("merge_id").isin(self.committed)).drop("merge_id")
+        return self.spark.table(table).where(self._live("first_seq", before)).drop("merge_id")
+
+    def sizes(self, before: int | None = None) -> dict[str, int]:
+        """Number of members of every table, or of those ``before`` some ``first_seq``."""
+        if not self.committed:
+            return {}
+        counts = self.spark.read.parquet(f"{self.root}/counts").where(self._live("first_seq", before))
+        return {r["name"]: r["n"] for r in counts.groupBy("name").agg(F.sum("n").alias("n")).collect()}
 
     def append(self, name: str, members: DataFrame) -> DataFrame:
         """Add the open merge's members to a table, and return them as stored."""
@@ -70,13 +96,26 @@ class KeyedStore:
             rows = rows.repartition(self.buckets, "digest")
         rows.write.insertInto(table)
         self.spark.catalog.refreshTable(table)
-        return self.spark.table(table).where(F.col("merge_id") == self.merge_id).drop("merge_id")
-
-    def commit(self, largest: Mapping[str, int], batches: Mapping[str, str]) -> None:
-        """Make the open merge count, and open the next one."""
-        self.largest |= largest
-        row = (self.merge_id, self.buckets, self.largest, dict(batches))
+        stored = self.spark.table(table).where(F.col("merge_id") == self.merge_id)
+        place = F.shiftleft(F.shiftright("first_seq", COUNT_BITS), COUNT_BITS).alias("first_seq")
+        counts = stored.groupBy("merge_id", F.lit(name).alias("name"), place).agg(F.count("*").alias("n"))
+        counts.coalesce(1).write.mode("append").parquet(f"{self.root}/counts")
+        return stored.drop("merge_id")
+
+    def commit(self, batches: Mapping[str, str], since: int | None = None) -> None:
+        """Make the open merge count, in place of all members from ``since`` on, and open the next one."""
+        if since is not None and since % (1 << COUNT_BITS):
+            raise ValueError(f"members can only be replaced from a multiple of 2^{COUNT_BITS} on")
+        row = (self.merge_id, self.buckets, since, dict(batches))
         self.spark.createDataFrame([row], _LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/merges")
-        self.committed.append(self.merge_id)
+        self.committed.append((self.merge_id, since))
         self.batches |= batches
         self.merge_id = self._new_merge()
+
+    def put_together(self, tables: Mapping[str, str]) -> None:
+        """Copy the live members of all ``tables`` (names and schemas) into one merge, if they are in many."""
+        since_last = next((n for n, (_, since) in enumerate(reversed(self.committed)) if since == 0), len(self.committed))
+        if since_last > MOST_MERGES:
+            for name, columns in tables.items():
+                self.append(name, self.members(name, columns))
+            self.commit({}, since=0)

@@ -9,25 +9,32 @@ exactly-once results without keeping unbounded deduplication state.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowform.functions.columns import utc_day, utc_hour
+from snowform.functions.columns import SEQ_POS_BITS, utc_day, utc_hour
 from snowform.plans import normalize as N
 from snowform.plans.archive_jobs import table_path
+from snowform.plans.increments import merge_increment, open_store, state_outputs, stored_members
 from snowform.plans.publish import (
+    FEED_FLAGS,
+    PAGE_GROUP,
     RESPONSE_COLUMNS,
+    feed_records,
     land_responses,
+    parse_records,
     require_valid,
-    split_feed,
+    split_feed_rows,
+    split_records,
 )
 from snowform.session import fresh_folder
 from snowform.sinks.landing import land, read_store
 from snowform.sinks.table_set import publish
 from snowform.sources.archive import flatten_archive, staging_output
-from snowform.sources.feed import FEED_TABLE
+from snowform.sources.feed import FEED_TABLE, successful
 
 
 def _stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -106,44 +113,72 @@ def stream_archive_staging(spark: SparkSession, root: str, out_root: str | None
 
 # Normalising -----------------------------------------------------------------
 
+def _page_answers(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """For every page, the response that counts so far: ``page_id``, ``request_id``."""
+    pages = read_store(spark, f"{out_root}/pages")
+    return None if pages is None else pages.groupBy("page_id").agg(F.min("request_id").alias("request_id"))
+
+
+def normalize_responses(batch: DataFrame, out_root: str) -> None:
+    """Bring the keyed tables under ``out_root`` up to date with some more responses.
+
+    Only bodies that now count for their page are parsed, each once; their records are
+    stored.  Ids follow seq, not arrival, so members are numbered again from the first
+    page that changed on, out of the stored records; those before it are not touched.
+    The pages are written last: a batch that failed and runs again does all of it again.
+    """
+    spark = batch.sparkSession
+    answers = successful(batch)
+    first = answers.groupBy("page_id").agg(F.min("request_id").alias("request_id"))
+    known = _page_answers(spark, out_root)
+    if known is not None:
+        held = known.withColumnRenamed("request_id", "held")
+        first = first.join(held, "page_id", "left").where("held is null or request_id < held").drop("held")
+    first = N.checkpointed(first)
+    start = first.agg(F.min("page_id")).first()[0]
+    if start is None:
+        return
+    parse_records(answers.join(first, ["page_id", "request_id"], "left_semi")).write.mode("append").partitionBy(
+        "page_group").parquet(f"{out_root}/records")
+
+    start -= start % PAGE_GROUP
+    counting = first if known is None else first.unionByName(known.join(first, "page_id", "left_anti"))
+    rows = spark.read.parquet(f"{out_root}/records").where(F.col("page_group") >= start // PAGE_GROUP)
+    rows = rows.join(counting.where(F.col("page_id") >= start), ["page_id", "request_id"], "left_semi")
+    good, _ = split_records(feed_records(rows), FEED_FLAGS)
+    today = dt.datetime.now(dt.timezone.utc).date()
+    merge_increment(open_store(spark, out_root), good.withColumn("landing_day", F.lit(today)), since=start << SEQ_POS_BITS)
+    first.write.mode("append").parquet(f"{out_root}/pages")
+
+
+def quarantined_responses(spark: SparkSession, out_root: str) -> DataFrame:
+    """Bad pages and records of the responses that count now: ``page_id``, ``pos``, ``reason``."""
+    rows = spark.read.parquet(f"{out_root}/records").join(_page_answers(spark, out_root), ["page_id", "request_id"], "left_semi")
+    return split_feed_rows(rows)[1].distinct()
+
+
 def normalize_responses_stream(
     spark: SparkSession, source: str, out_root: str, max_files: int | None = None,
-) -> list[DataFrame]:
-    """Keep the seven tables current while responses stream in.
-
-    Each micro-batch lands its responses, then rebuilds the tables from the
-    whole landed store: ids follow seq, not arrival, so a late page can
-    renumber later members and the set is republished as a whole, with the
-    quarantine that belongs to it.  Returns, in a list, the user table of the
-    last publication.
-    """
-    store = f"{out_root}/landed"
-    quarantine = f"{out_root}/quarantine"
-    last: list[DataFrame] = []
+) -> dict[str, DataFrame]:
+    """Keep the seven tables current while responses stream in, and publish them once all input is read.
 
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        land_responses(batch, store)
-        landed = read_store(spark, store)
-        if landed is None:
-            return
-        good, bad = split_feed(landed.select(*RESPONSE_COLUMNS))
-        write_epoch(bad, quarantine, epoch)
-        tables = N.build_tables(good, "full", stage=N.checkpointed)
-        require_valid(tables)
-        publish(tables, out_root, "parquet", allow_empty=True)
-        last[:] = [tables["user_table"]]
+    ``increments.stored_members`` gives the members as of the last micro-batch at any time.
+    """
+    def on_batch(batch: DataFrame, _epoch: int) -> None:
+        land_responses(batch, f"{out_root}/landed")
+        normalize_responses(batch, out_root)
 
     run_to_end(_stream(spark, source, max_files), on_batch, f"{out_root}/checkpoint")
-    return last
+    tables = state_outputs(stored_members(open_store(spark, out_root)))
+    require_valid(tables)
+    publish(tables, out_root, "parquet", allow_empty=True)
+    return tables
 
 
 def stream_normalize_responses(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Stream the feed through landing and normalising; return the final users."""
     out_root = out_root or fresh_folder(spark, "stream-normalize")
-    last = normalize_responses_stream(spark, table_path(root, FEED_TABLE), out_root)
-    if not last:
-        raise RuntimeError("the stream published nothing")
-    return last[0]
+    return normalize_responses_stream(spark, table_path(root, FEED_TABLE), out_root)["user_table"]
 
 
 # Monitoring -----------------------------------------------------------------
@@ -154,12 +189,14 @@ def write_epoch(df: DataFrame, out: str, epoch: int) -> None:
 
 
 def latest_epoch(spark: SparkSession, out: str, key: str | None = None) -> DataFrame:
-    """The result of the newest trigger, or for every value of ``key`` the newest that wrote it."""
+    """The result written last, or for every value of ``key`` the last one that holds it.
+
+    A new checkpoint counts triggers from 0 again, so only the time of writing tells.
+    """
     df = spark.read.parquet(out)
     keys = [key] if key else []
-    newest = df.groupBy(*keys).agg(F.max(F.struct("epoch", "attempt")).alias("newest"))
-    newest = newest.select(*keys, "newest.epoch", "newest.attempt")
-    return df.join(newest, [*keys, "epoch", "attempt"], "left_semi").drop("epoch", "attempt")
+    newest = df.groupBy(*keys).agg(F.max("attempt").alias("attempt"))
+    return df.join(newest, [*keys, "attempt"], "left_semi").drop("epoch", "attempt")
 
 
 def status_windows_stream(

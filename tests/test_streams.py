@@ -6,7 +6,16 @@ import datetime as dt
 import json
 import uuid
 
+from pyspark.sql import functions as F
+
+from snowform.model import TABLE_ORDER
+from snowform.plans import increments as INC
+from snowform.plans import normalize as N
+from snowform.plans import publish as PB
+from snowform.sinks import keyed_store
 from snowform.streaming import jobs as ST
+from tests.compare import spark_rows
+from tests.conftest import data_dir
 
 SCHEMA = (
     "request_id long, page_id long, run_id long, fetched_at timestamp, landed_at timestamp, "
@@ -43,5 +52,50 @@ def test_normalising_goes_on_after_bad_pages_in_several_batches(spark, scratch):
     ST.normalize_responses_stream(spark, f"{root}/in", f"{root}/out", max_files=1)
     _land(spark, f"{root}/in", [(12, 3, 2, "{cut"), (5, 1, 2, empty)])
     ST.normalize_responses_stream(spark, f"{root}/in", f"{root}/out", max_files=1)
-    bad = ST.latest_epoch(spark, f"{root}/out/quarantine")
+    bad = ST.quarantined_responses(spark, f"{root}/out")
     assert sorted(r["page_id"] for r in bad.collect()) == [2, 3]
+
+
+def test_late_pages_renumber_what_follows_and_no_body_is_parsed_twice(spark, scratch, monkeypatch):
+    """Real responses in an order unlike that of their pages end like one job over all of them."""
+    monkeypatch.setattr(ST, "PAGE_GROUP", 16)  # so that several groups occur
+    monkeypatch.setattr(PB, "PAGE_GROUP", 16)
+    root = f"{scratch}/{uuid.uuid4().hex}"
+    pages = spark.read.parquet(f"{data_dir('sf0.01')}/profile_pages.parquet")
+    # made up: later pages, and an earlier response for some of them that lands last
+    pages = pages.unionByName(pages.where("page_id % 4 = 0").withColumns(
+        {"page_id": F.col("page_id") + 40, "request_id": F.col("request_id") + 10_000}))
+    better = pages.where("page_id % 8 = 0").withColumn("request_id", F.col("request_id") - 100_000)
+    better = better.withColumn("body", F.regexp_replace("body", '"first":"[A-M]', '"first":"Z'))
+    for part in (pages.where("page_id % 3 = 0 or page_id < 9"), pages.where("page_id > 45"), pages, better):
+        part.coalesce(1).write.mode("append").parquet(f"{root}/in")
+        ST.normalize_responses_stream(spark, f"{root}/in", f"{root}/out")
+    everything = spark.read.parquet(f"{root}/in")
+    want = N.build_tables(PB.split_feed(everything)[0], "full", stage=N.checkpointed)
+    members = INC.state_outputs(INC.stored_members(INC.open_store(spark, f"{root}/out")))
+    for table in TABLE_ORDER:
+        assert spark_rows(members[table]) == spark_rows(want[table]), table
+    stored = spark.read.parquet(f"{root}/out/records")
+    assert stored.groupBy("request_id", "pos").count().where("count > 1").isEmpty()
+
+
+def test_many_merges_are_put_together(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed_store, "MOST_MERGES", 2)
+    store = keyed_store.KeyedStore(spark, f"{scratch}/{uuid.uuid4().hex}", ["t"])
+    columns = "id int, first_seq long, digest binary"
+    for n in range(5):
+        seq = n << keyed_store.COUNT_BITS
+        store.append("t", spark.createDataFrame([(n, seq, b"a"), (n + 100, seq + 5, b"b")], columns))
+        store.commit({}, since=seq if n != 3 else 1 << keyed_store.COUNT_BITS)
+        store.put_together({"t": columns})
+        ids = sorted(r["id"] for r in store.members("t", columns).collect())
+        assert ids == sorted(x for k in ([0, 1, 2][:n + 1] if n < 3 else [0, 3, 4][:n - 1]) for x in (k, k + 100))
+        assert store.sizes() == {"t": len(ids)} and store.sizes(before=1 << keyed_store.COUNT_BITS) == {"t": 2}
+    assert keyed_store.KeyedStore(spark, store.root, ["t"]).sizes() == store.sizes()
+
+
+def test_results_written_last_count_whatever_the_trigger(spark, scratch):
+    out = f"{scratch}/{uuid.uuid4().hex}"
+    for epoch, value in ((0, 1), (7, 4), (0, 5)):
+        ST.write_epoch(spark.createDataFrame([(value,)], "value int"), out, epoch)
+    assert [r["value"] for r in ST.latest_epoch(spark, out).collect()] == [5]
