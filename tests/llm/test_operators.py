@@ -120,6 +120,19 @@ def test_top_k_matches_brute_force_with_ties(spark):
     assert got == want
 
 
+def test_large_components_give_exact_scores_or_an_error(spark):
+    def best(x):
+        df = spark.createDataFrame([(1, [x, 1.0]), (2, [1.0, 0.0]), (3, [-x, 2.0])], "id long, v array<double>")
+        df = df.select("id", bit_sliced.quantised("v").alias("digits"))
+        return sorted(map(tuple, bit_sliced.top_k(df.where("id = 2"), df, k=2).collect()))
+
+    for x in (600_000.0, 2.0**40 + 0.5):
+        assert best(x) == [(2, 1, 1, 256 * int(256 * x)), (2, 2, 3, -256 * int(256 * x))]
+    for x in (2.0**50, 1e300):
+        with pytest.raises(Exception, match="does not fit a long|too large"):
+            best(x)
+
+
 def test_longest_rule_decides(spark):
     urls = [None, "no scheme", "http://A.net/x", "http://example.net/en/1", "http://m.example.net/en/", "https://example.net/de/",
             "http://xexample.com/de/", "http://example.com/de/?q", "http://a.org/fr/", "http://net", "http://net/"]
@@ -193,7 +206,7 @@ def test_quality_model_tells_held_out_texts_apart():
 
 
 def test_files_inherit_the_nearest_licence(spark):
-    mit, gpl = license_scan.TEMPLATES[0][1], license_scan.TEMPLATES[4][1]
+    mit, gpl = (next(text for name, text in license_scan.TEMPLATES if name == wanted) for wanted in ("MIT", "GPL-3.0"))
     files = [(1, "a/LICENSE", mit), (2, "a/b/COPYING", gpl), (3, "a/b/c/x.txt", "plain"), (4, "a/y.txt", None), (5, "z/q.txt", ""),
              (6, "z/r.txt", "text\n" + mit), (7, None, "plain")]
     df = spark.createDataFrame(files, "doc_id long, path string, text string")
@@ -202,9 +215,9 @@ def test_files_inherit_the_nearest_licence(spark):
 
 
 def test_notices_inside_other_text_are_found():
-    index = license_scan.TemplateIndex(license_scan.TEMPLATES + license_scan.SHORT_FORMS)
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
     prose = "the tool reads a table and writes it again in another order "
-    wrapped = license_scan.TEMPLATES[1][1].replace(" and ", " and\n * ").replace(" to ", "\n * to ")
+    wrapped = license_scan.SENTENCES[0][1].replace(" and ", " and\n * ").replace(" to ", "\n * to ")
     # made-up file texts
     want = {
         "# Copyright 2021 A. Writer. Licensed under the MIT license. See LICENSE in the project root for details.": "MIT",
@@ -213,13 +226,48 @@ def test_notices_inside_other_text_are_found():
         prose * 3 + "and is released under the MIT License while " + prose * 3: "MIT",
         prose + wrapped + prose: "MIT",
         prose + "licensed under the GNU General Public License, version 3, " + prose: "GPL-3.0",
-        "SPDX-License-Identifier: MPL-2.0": None,
-        "Licensed under the GNU General Public License, version 2. " + prose: None,
-        "Licensed under CC BY-NC-SA 4.0.": None,
+        "SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+        "Licensed under the GNU General Public License, version 2. " + prose: "GPL-2.0",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-SA 3.0.": None,
+        "SPDX-License-Identifier: EUPL-1.2": None,
         prose + "copyright and permission are words of a licence " + prose: None,
     }
     assert {text: index.scan(text, False) for text in want} == want
-    assert all(index.scan(f"{prose}{text} {prose}", False) == name for name, text in license_scan.TEMPLATES + license_scan.SHORT_FORMS)
+    assert all(index.scan(f"{prose}{text} {prose}", False) == name for name, text in license_scan.TEMPLATES)
+
+
+#: Openings of licence texts as they stand in licence files; holders and years are made up.
+LICENSE_FILES = {
+    "MIT": "Copyright (c) 2019 A. Holder\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software "
+           "and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation",
+    "GPL-2.0": "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Copyright (C) 1989, 1991 Free Software "
+               "Foundation, Inc.\n Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.",
+    "LGPL-3.0": "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software "
+                "Foundation, Inc.\n\n  This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the "
+                "GNU General Public License, supplemented by the additional permissions listed below.",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc.",
+    "Apache-2.0": "                                 Apache License\n                           Version 2.0, January 2004\n\n   TERMS AND CONDITIONS FOR USE, "
+                  "REPRODUCTION, AND DISTRIBUTION\n\n   1. Definitions.",
+    "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike 4.0 International\n\nCreative Commons Corporation is not a law firm. Creative Commons "
+                       "Attribution-NonCommercial-ShareAlike 4.0 International Public License",
+    "BSD-2-Clause": "Copyright (c) 2019, A. Holder\n\nRedistribution and use in source and binary forms, with or without modification, are permitted "
+                    "provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this list "
+                    "of conditions and the following disclaimer.",
+    "BSD-3-Clause": "Copyright (c) 2019, A. Holder\n\nRedistribution and use in source and binary forms, with or without modification, are permitted "
+                    "provided that the following conditions are met: retain the following disclaimer. Neither the name of the copyright holder nor the "
+                    "names of its contributors may be used to endorse or promote products derived from this software.",
+    "MPL-2.0": "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions",
+    None: "All rights reserved. Ask the author before you copy anything.",
+}
+
+
+@pytest.mark.parametrize("name", LICENSE_FILES)
+def test_licence_files_are_told_apart(name):
+    text = LICENSE_FILES[name]
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
+    assert index.scan(text, True) == name
+    assert index.scan(text + " and so on with other words" * 400, True) == name
 
 
 def test_empty_tables_give_empty_results(docs):
