@@ -9,8 +9,8 @@ taken by smallest id.  Blocks hand on k rows for each query at most.
 
 Defined results: vectors that are null or hold null or non-finite components take
 no part; vectors of different lengths are not compared; of rows that share an id
-one counts, that with the smallest vector; rows without id take no part; quantised
-components beyond 27 bits are held at that bound.
+one counts, that with the smallest vector; rows without id take no part; a component
+or a score that does not fit a long is an error.
 """
 
 from __future__ import annotations
@@ -25,14 +25,15 @@ from snowform.llm.staging import blocks_for, read_table, staged
 #: Rows of a block of the index, and queries answered together.
 BLOCK_ROWS = 8192
 CHUNK_QUERIES = 256
-_BOUND = 1 << 27
+_BOUND = float(1 << 62)
 
 
 def quantised(vector: str, scale: int = 256) -> Column:
     """``floor(scale * x)`` of every component, or null for a vector that takes no part."""
     good = F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
-    digits = F.transform(vector, lambda x: F.greatest(F.lit(-_BOUND), F.least(F.lit(_BOUND), F.floor(
-        F.greatest(F.lit(-1e12), F.least(F.lit(1e12), x.cast("double") * scale))))).cast("int"))
+    too_large = F.raise_error(F.lit("a vector component is too large to be quantised"))
+    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
+    digits = F.transform(scaled, lambda x: F.when(F.abs(x) < _BOUND, F.floor(x)).otherwise(too_large).cast("long"))
     return F.when(good, digits)
 
 
@@ -111,7 +112,7 @@ def best_rows(digits: list[np.ndarray], allowed: np.ndarray, k: int) -> np.ndarr
 def top_k(queries: DataFrame, rows: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For every row of ``queries`` its ``k`` best rows of ``rows``, itself excepted.
 
-    Both have ``id`` (long) and ``digits`` (array of int).  Returns ``query_id``,
+    Both have ``id`` (long) and ``digits`` (array of long).  Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``; equal scores rank by id.
     """
     def one_each(df):
@@ -162,6 +163,8 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 5, block_rows: int = BLO
                     constant, digits = score_slices(query, row["low"], bitmaps)
                     for at in best_rows(digits, allowed, k).tolist():
                         score = constant + sum(int(d[at // 64] >> np.uint64(at % 64) & np.uint64(1)) << n for n, d in enumerate(digits))
+                        if not -1 << 63 <= score < 1 << 63:
+                            raise OverflowError("a score does not fit a long")
                         out.append((query_id, int(ids[at]), score))
                 columns = list(zip(*out)) or [(), (), ()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
