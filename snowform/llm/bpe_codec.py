@@ -35,7 +35,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowform.llm.staging import blocks_for, read_table, shuffle_partitions, text_bytes
+from snowform.llm.staging import blocks_for, give_back_memory, read_table, shuffle_partitions, text_bytes
 
 #: How the published rank files split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -130,6 +130,8 @@ def encode(df: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
     def block_words(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         dealt = _words_by_part([zstandard.decompress(t) for t in table["packed"].to_pylist()], parts)
         rows = [(part, _pack(words)) for part, words in enumerate(dealt) if words]
+        del dealt
+        give_back_memory()
         return pa.table({
             "part": pa.array([r[0] for r in rows], pa.int32()),
             "block": pa.array([key[0].as_py()] * len(rows), pa.int64()),
@@ -148,6 +150,8 @@ def encode(df: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
                 out.append(_pack([known[word] for word in words]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("part"), batch.column("block"), pa.array(out, pa.binary())], ["part", "block", "merged"])
+        del known
+        give_back_memory()
 
     merged = (
         packed.groupBy("block").applyInArrow(block_words, "part int, block long, words binary")
@@ -163,6 +167,8 @@ def encode(df: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
         joined = [b"".join(map(ids.__getitem__, split_words(t))) for t in rows]
         ends = np.cumsum([0, *map(len, joined)]) // 4
         values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(joined))])
+        del rows, words, ids, joined
+        give_back_memory()
         return pa.table({"id": left["id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)})
 
     return (
@@ -176,6 +182,7 @@ def decode(ids: Column | str, ranks_path: str) -> Column:
     @F.pandas_udf("binary")
     def token_bytes(column: pd.Series) -> pd.Series:
         table = _token_bytes(ranks_path)
+        give_back_memory()
         return column.map(lambda row: b"" if row is None else b"".join(map(table.__getitem__, row.tolist())))
 
     return token_bytes(ids)

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowform.llm.staging import read_table
+from snowform.llm.staging import give_back_memory, read_table
 
 FEATURES = (
     "log_words", "mean_word", "longest_word", "distinct_words", "repeated_neighbour",
@@ -193,6 +193,7 @@ def quality_score(text: Column | str, model: AdditiveModel) -> Column:
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         x = np.array([text_features(t) for t in texts], dtype=float).reshape(len(texts), len(FEATURES))
+        give_back_memory()
         return pd.Series(model.score(x))
 
     return score(text)

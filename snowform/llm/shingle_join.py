@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowform.llm.components import connected_components
-from snowform.llm.staging import read_table, shuffle_partitions, staged, text_bytes, text_slices
+from snowform.llm.staging import give_back_memory, read_table, shuffle_partitions, staged, text_bytes, text_slices
 
 #: Counters, by hash, of the sets that hold a shingle.
 COUNTERS = 1 << 20
@@ -166,6 +166,7 @@ def _describe(width: int):
                 [part.column("id"), pa.array(map(len, sets), pa.int64()), pa.array([i[0] for i in ids], pa.int64()),
                  pa.array([i[1] for i in ids], pa.int64()), empty.cast(pa.int32()), empty.cast(pa.binary())],
                 ["id", "size", "set_a", "set_b", "slice", "counts"])
+        give_back_memory()
         if counts.any():
             parts = [zstandard.compress(c.astype(np.uint32).tobytes(), 1) for c in np.split(counts, _SLICES)]
             none = [None] * _SLICES
@@ -222,6 +223,7 @@ def candidate_links(texts: DataFrame, common: np.ndarray, width: int, percent: i
             kept = order[first]
             yield _rows(entries[kept], sets[kept], np.full(len(kept), -1))
             yield _rows(links[:, 0], links[:, 0], links[:, 1])
+        give_back_memory()
 
     def join(batches):
         last, head = None, 0

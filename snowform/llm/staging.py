@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
 from collections.abc import Iterable, Iterator
 
@@ -75,3 +76,11 @@ class WordHashes(dict):
             parts.append(np.fromiter(map(self.__getitem__, words), np.uint64, len(words)))
             ends.append(ends[-1] + len(words))
         return np.concatenate(parts) if parts else np.empty(0, np.uint64), np.array(ends[1:], np.int64)
+
+
+def give_back_memory() -> None:
+    """Hand the memory of freed texts back to the system, as a Python process serves later stages too."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
