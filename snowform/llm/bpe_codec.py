@@ -35,7 +35,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowform.llm.staging import blocks_for, give_back_memory, read_table, shuffle_partitions, text_bytes
+from snowform.llm.staging import blocks_for, give_back_memory, read_table, shuffle_partitions, text_bytes, text_parts
 
 #: How the published rank files split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -120,7 +120,7 @@ def encode(df: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
     )
 
     def shrink(batches):
-        for batch in batches:
+        for batch in text_parts(batches):
             packed = [zstandard.compress(t, 1) for t in text_bytes(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("block"), pa.array(packed, pa.binary())], ["id", "block", "packed"])

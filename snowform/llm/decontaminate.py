@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowform.llm.staging import blocks_for, read_table, staged, text_bytes
+from snowform.llm.staging import blocks_for, read_table, staged, text_bytes, text_parts
 
 WINDOW, STEP = 40, 20
 PASSAGE, PASSAGE_STEP = 20, 10
@@ -142,7 +142,7 @@ def document_counts(texts: DataFrame, vocabulary: dict[bytes, int]) -> tuple[int
     def count(batches):
         found, rows = np.zeros(len(vocabulary), np.int64), 0
         known = vocabulary.keys()
-        for batch in batches:
+        for batch in text_parts(batches):
             rows += batch.num_rows
             hits = [vocabulary[w] for text in text_bytes(batch.column("text")) for w in known & set(words_of(text))]
             found += np.bincount(np.array(hits, np.int64), minlength=len(found))
@@ -267,7 +267,7 @@ def _match(texts: DataFrame, items: DataFrame, id_type: str) -> DataFrame:
                 yield names[item], float(cosines(np.array([window]), np.array([item]))[0]), share_of_item(window, item)
 
     def search(batches):
-        for batch in batches:
+        for batch in text_parts(batches):
             out = [(i, *m) for i, t in zip(batch.column("id").to_pylist(), text_bytes(batch.column("text"))) for m in matches(words_of(t))]
             columns = list(zip(*out)) or [()] * 4
             kinds = [batch.schema.field("id").type, pa.from_numpy_dtype(np.int64) if item_type in ("bigint", "int") else pa.string(),

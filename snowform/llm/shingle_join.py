@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowform.llm.components import connected_components
-from snowform.llm.staging import give_back_memory, read_table, shuffle_partitions, staged, text_bytes, text_slices
+from snowform.llm.staging import read_table, shuffle_partitions, staged, text_bytes, text_parts
 
 #: Counters, by hash, of the sets that hold a shingle.
 COUNTERS = 1 << 20
@@ -44,8 +44,6 @@ _SLICES = 16
 SHORT_SET, SHORT_SEGMENT = 32, 4
 #: Hashes by which a set can be dealt to segments.
 DEALS = 8
-#: Text that a task holds as sets at a time.
-SLICE_BYTES = 8 << 20
 #: Sets compared with each other by one task.
 BLOCK_SETS = 1000
 #: Bits of the filter that keeps texts outside all clusters from being shuffled.
@@ -154,7 +152,7 @@ def _describe(width: int):
     """Sizes and ids of every row's set, and at the end of a task how many sets hold each shingle."""
     def run(batches):
         counts, seen = np.zeros(COUNTERS, np.int64), set()
-        for part in (part for batch in batches for part in text_slices(batch, "text", SLICE_BYTES)):
+        for part in text_parts(batches):
             sets = [shingle_set(t, width) for t in text_bytes(part.column("text"))]
             ids = [_set_id(s) for s in sets]
             for key, shingles in zip(ids, sets):
@@ -166,7 +164,6 @@ def _describe(width: int):
                 [part.column("id"), pa.array(map(len, sets), pa.int64()), pa.array([i[0] for i in ids], pa.int64()),
                  pa.array([i[1] for i in ids], pa.int64()), empty.cast(pa.int32()), empty.cast(pa.binary())],
                 ["id", "size", "set_a", "set_b", "slice", "counts"])
-        give_back_memory()
         if counts.any():
             parts = [zstandard.compress(c.astype(np.uint32).tobytes(), 1) for c in np.split(counts, _SLICES)]
             none = [None] * _SLICES
@@ -207,7 +204,7 @@ def candidate_links(texts: DataFrame, common: np.ndarray, width: int, percent: i
 
     def index(batches):
         seen = set()
-        for part in (part for batch in batches for part in text_slices(batch, "text", SLICE_BYTES)):
+        for part in text_parts(batches):
             entries, owners = [np.empty(0, _U)], []
             for text in text_bytes(part.column("text")):
                 shingles = shingle_set(text, width)
@@ -223,7 +220,6 @@ def candidate_links(texts: DataFrame, common: np.ndarray, width: int, percent: i
             kept = order[first]
             yield _rows(entries[kept], sets[kept], np.full(len(kept), -1))
             yield _rows(links[:, 0], links[:, 0], links[:, 1])
-        give_back_memory()
 
     def join(batches):
         last, head = None, 0

@@ -84,3 +84,10 @@ def give_back_memory() -> None:
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim is not None:
         trim(0)
+
+
+def text_parts(batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches of a task, cut so that few texts are held at a time; at the end their memory is given back."""
+    for batch in batches:
+        yield from text_slices(batch, column, most_bytes)
+    give_back_memory()
