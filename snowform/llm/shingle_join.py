@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowform.llm.components import connected_components
-from snowform.llm.staging import read_table, shuffle_partitions, staged, text_bytes, text_parts
+from snowform.llm.staging import give_back_memory, read_table, shuffle_partitions, staged, text_bytes, text_parts
 
 #: Counters, by hash, of the sets that hold a shingle.
 COUNTERS = 1 << 20
@@ -48,7 +48,7 @@ DEALS = 8
 BLOCK_SETS = 1000
 #: Bits of the filter that keeps texts outside all clusters from being shuffled.
 FILTER_BITS = 1 << 23
-#: Words whose hashes a Python process remembers, some 35 MB; it keeps them for the stages that follow.
+#: Words whose hashes a task remembers, some 35 MB.
 KNOWN_WORDS = 200_000
 _U = np.uint64
 _MIX = tuple(map(_U, (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)))
@@ -164,6 +164,7 @@ def _describe(width: int):
                 [part.column("id"), pa.array(map(len, sets), pa.int64()), pa.array([i[0] for i in ids], pa.int64()),
                  pa.array([i[1] for i in ids], pa.int64()), empty.cast(pa.int32()), empty.cast(pa.binary())],
                 ["id", "size", "set_a", "set_b", "slice", "counts"])
+        _word_hashes.clear()
         if counts.any():
             parts = [zstandard.compress(c.astype(np.uint32).tobytes(), 1) for c in np.split(counts, _SLICES)]
             none = [None] * _SLICES
@@ -220,6 +221,7 @@ def candidate_links(texts: DataFrame, common: np.ndarray, width: int, percent: i
             kept = order[first]
             yield _rows(entries[kept], sets[kept], np.full(len(kept), -1))
             yield _rows(links[:, 0], links[:, 0], links[:, 1])
+        _word_hashes.clear()
 
     def join(batches):
         last, head = None, 0
@@ -338,6 +340,7 @@ def _exact_links(texts: DataFrame, members: DataFrame, width: int, percent: int)
         order = sorted(rows.values(), key=lambda r: (r[0], r[1]))
         left = len(order) if i == j else sum(r[0] == i for r in order)
         links = linked_pairs([r[2] for r in order], left, percent) if len(order) > 1 and 0 < left else []
+        give_back_memory()
         return pa.table({"a": pa.array([order[a][1] for a, _ in links], pa.int64()),
                          "b": pa.array([order[b][1] for _, b in links], pa.int64())})
 

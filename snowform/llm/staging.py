@@ -55,8 +55,7 @@ def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator
             yield batch.slice(first, k - first)
             first, total = k, 0
         total += size
-    if first < batch.num_rows:
-        yield batch.slice(first)
+    yield batch.slice(first)
 
 
 class WordHashes(dict):
@@ -86,8 +85,11 @@ def give_back_memory() -> None:
         trim(0)
 
 
-def text_parts(batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches of a task, cut so that few texts are held at a time; at the end their memory is given back."""
+def text_parts(batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches of a task, cut so that few texts are held at a time, and their memory given back in between."""
     for batch in batches:
-        yield from text_slices(batch, column, most_bytes)
-    give_back_memory()
+        for part in text_slices(batch, column, most_bytes):
+            # a copy, as a slice keeps all of its batch
+            yield part.take(pa.array(np.arange(part.num_rows)))
+        del batch, part
+        give_back_memory()
