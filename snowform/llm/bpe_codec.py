@@ -35,7 +35,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowform.llm.staging import blocks_for, give_back_memory, read_table, shuffle_partitions, text_bytes, text_parts
+from snowform.llm.staging import blocks_for, give_back_memory, read_table, shuffle_partitions, staged, text_bytes, text_parts
 
 #: How the published rank files split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -205,5 +205,10 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document that reaches this stage, with the decoded text."""
-    return encode_and_decode(docs).withColumn("decoded", F.col("decoded").cast("string"))
+    """Token ids of every document that reaches this stage, with the decoded text.
+
+    Ids are written before they are decoded: a task then needs one Python process, not two.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+    coded = staged(encode(docs, path), "tokens")
+    return coded.withColumn("decoded", decode("ids", path).cast("string"))
