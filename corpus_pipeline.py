@@ -3,9 +3,9 @@
 Each stage takes the documents that the stage before it kept.  All stages but the
 last return the columns of the documents table.
 
-Defined results: an empty table stays empty; a null or empty text has no quality and is
-dropped by the first stage; of rows that repeat, one goes on; rows without id are kept
-like any others.
+Defined results: an empty table stays empty; a null or empty text repeats and holds
+nothing, and has no token ids if it reaches the end; of rows that repeat, one goes on;
+rows without id are kept like any others.
 """
 
 from __future__ import annotations
