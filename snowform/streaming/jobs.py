@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snowform.functions.columns import SEQ_POS_BITS, utc_day, utc_hour
@@ -34,7 +34,8 @@ from snowform.session import fresh_folder
 from snowform.sinks.landing import land, read_store
 from snowform.sinks.table_set import publish
 from snowform.sources.archive import flatten_archive, staging_output
-from snowform.sources.feed import FEED_TABLE, successful
+from snowform.sources.feed import FEED_TABLE, REQUEST_TABLE, distinct_responses, read_feed, successful
+from snowform.sources.http import ReplayTransport, Transport, holds_results, land_pages, read_responses, record_requests
 
 
 def _stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -64,6 +65,50 @@ def run_to_end(stream: DataFrame, sink, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
+# Fetching --------------------------------------------------------------------
+
+def fetch_pages_stream(
+    spark: SparkSession, source: str, transport: Transport, store: str, checkpoint: str,
+    max_files: int | None = None, **options,
+) -> None:
+    """Fetch the pages that ``source`` names as they come in, storing every response.
+
+    A micro-batch that failed midway runs again and asks only for what its tasks had
+    not stored.  ``options`` are those of ``land_pages``.
+    """
+    run_to_end(
+        _stream(spark, source, max_files),
+        lambda batch, _epoch: land_pages(batch, transport, store, **options),
+        checkpoint,
+    )
+
+
+def numbered_requests(log: DataFrame) -> DataFrame:
+    """The requests of a log in the order they were sent for each page: ``page_id``, ``attempt``, ``request_id``."""
+    sent = log.where("page_id is not null and request_id is not null").select("page_id", "request_id").distinct()
+    order = Window.partitionBy("page_id").orderBy("request_id")
+    return sent.withColumn("attempt", F.row_number().over(order)).select("page_id", "attempt", "request_id")
+
+
+def stream_fetch_pages(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Fetch every page of the request log as a stream, until it gives a usable response or no more answers.
+
+    The recorded answers are replayed in their order, failures and lost connections
+    included.  With the same ``out_root``, a run that failed goes on where it stopped.
+    Returns one row for each request sent, with the recorded request that answered it.
+    """
+    out_root = (out_root or fresh_folder(spark, "stream-fetch")).rstrip("/")
+    log = table_path(root, REQUEST_TABLE)
+    numbered = numbered_requests(spark.read.parquet(log))
+    recorded, store = f"{out_root}/recorded", f"{out_root}/responses"
+    if read_store(spark, recorded) is None:
+        record_requests(numbered, distinct_responses(read_feed(spark, table_path(root, FEED_TABLE))), recorded)
+    fetch_pages_stream(spark, log, ReplayTransport(recorded), store, f"{out_root}/checkpoint",
+                       attempts=None, pause=0, usable=holds_results)
+    return read_responses(spark, store).join(numbered, ["page_id", "attempt"]).select(
+        "page_id", "attempt", "request_id", "status_code", "body", "usable")
+
+
 # Landing ---------------------------------------------------------------------
 
 def land_responses_stream(
