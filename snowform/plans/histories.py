@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snowform.functions.columns import utc_day
 from snowform.model import ADDRESS, CITY, COUNTRY, GENDER, STATE, TITLE, USER_KEY_FULL
 from snowform.operators.checks import rule_flags
 from snowform.operators.keys import dense_ids
@@ -14,6 +15,8 @@ from snowform.operators.lookups import null_safe_join
 from snowform.plans import normalize as N
 from snowform.plans.archive_jobs import archive_flat, archive_staged, table_path
 from snowform.plans.publish import ARCHIVE_FLAGS, FEED_FLAGS, checked_feed, split_feed
+from snowform.session import fresh_folder
+from snowform.sinks.versions import OutdatedVersionError, latest_version, publish_version, read_version
 from snowform.sources.feed import FEED_TABLE, read_feed
 
 
@@ -103,3 +106,42 @@ def map_ids_across_refreshes(
         for p in (pages.where(F.col("landed_at") < F.lit(previous_until)), pages)
     )
     return id_changes(old, new)
+
+
+def _users_by_country(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every country of a table set with the number of users that live there."""
+    users = tables["user_table"].groupBy("address_id").agg(F.count("*").alias("users"))
+    for level, parent in (("address", "city_id"), ("city", "state_id"), ("state", "country_id")):
+        users = users.join(tables[level].select(f"{level}_id", parent), f"{level}_id").groupBy(parent).agg(F.sum("users").alias("users"))
+    return tables["country"].join(users, "country_id", "left").select(
+        "country_id", "country", F.coalesce("users", F.lit(0)).alias("users"))
+
+
+def publish_versions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish the state of the archive at the end of each UTC month of landing as a version of its own.
+
+    A publisher that began before the first of them is refused in the end, or the job fails.
+    Returns the users of each country in every version, read back from storage.
+    """
+    out_root = out_root or fresh_folder(spark, "versions")
+    month = F.trunc(utc_day("landed_at"), "month")
+    records = N.checkpointed(archive_flat(spark, root, extra=("landed_at",)).withColumn("month", month).drop("landed_at"))
+    # one value for each month, so their number is bounded by the calendar
+    months = sorted(r["month"] for r in records.where("month is not null").select("month").distinct().collect())
+
+    began_from = first = latest_version(spark, out_root)
+    for last in months:
+        landed = records.where(F.col("month") <= F.lit(last)).drop("month")
+        began_from = publish_version(N.build_tables(landed, "full", stage=N.checkpointed), out_root, began_from)
+    if months:
+        try:
+            publish_version(read_version(spark, out_root, first + 1), out_root, first)
+        except OutdatedVersionError:
+            pass
+        else:
+            raise RuntimeError("an outdated publisher was let through")
+    result = spark.createDataFrame([], "version int, country_id int, country string, users bigint")
+    for version in range(first + 1, began_from + 1):
+        counted = _users_by_country(read_version(spark, out_root, version))
+        result = result.unionByName(counted.withColumn("version", F.lit(version)))
+    return result

@@ -64,3 +64,13 @@ IDS_ACROSS_REFRESHES = f"""
 SELECT coalesce(o.table_name, n.table_name) AS table_name, o.id AS old_id, n.id AS new_id
 FROM ({_members("(SELECT * FROM profile_pages WHERE landed_at < TIMESTAMPTZ '2026-05-01 00:00:00+00')")}) o
 FULL JOIN ({_members("profile_pages")}) n ON o.table_name = n.table_name AND o.member = n.member"""
+
+USERS_BY_COUNTRY_AND_VERSION = "WITH " + FLAT_RECORDS + f""",
+months AS (
+  SELECT month, row_number() OVER (ORDER BY month) AS version
+  FROM (SELECT DISTINCT date_trunc('month', landed_at) AS month FROM flat WHERE landed_at IS NOT NULL)),
+landed AS (SELECT version, flat.* FROM flat JOIN months ON date_trunc('month', landed_at) <= month)
+SELECT CAST(version AS INT) AS version,
+       CAST(row_number() OVER (PARTITION BY version ORDER BY min(seq)) AS INT) AS country_id,
+       nullif(location_country, '') AS country, count(DISTINCT [{_USER17}]) AS users
+FROM landed GROUP BY version, location_country"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from snowform.plans import normalize as N
 from snowform.plans.publish import InvalidTableSet, publish_profiles_strict, require_valid, split_feed
 from snowform.sinks.table_set import EmptyTableSetError, publish, read_published, read_table
+from snowform.sinks import versions as V
 from snowform.streaming import jobs as ST
 from tests.fixtures import feed_pages, golden, table_rows
 
@@ -106,3 +107,23 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
     ST.land_responses_stream(spark, f"{src}/[abc]-*.parquet", f"{out}/landed", f"{out}/ckpt")
     landed = spark.read.parquet(f"{out}/landed")
     assert sorted(r[0] for r in landed.select("request_id").collect()) == [1, 2]
+
+
+def test_of_two_publishers_one_wins(spark, scratch, monkeypatch):
+    root, tables = f"{scratch}/versions", _tables(spark, golden())
+    assert V.latest_version(spark, root) == 0
+    assert V.publish_version(tables, root, began_from=0) == 1
+    with pytest.raises(V.OutdatedVersionError):
+        V.publish_version(tables, root, began_from=0)
+    fewer = tables | {"title": tables["title"].limit(1)}
+    assert V.publish_version(fewer, root, began_from=1) == 2
+    # a publisher that looked just before version 2 came out is stopped when it claims the number
+    monkeypatch.setattr(V, "latest_version", lambda *_: 1)
+    with pytest.raises(V.OutdatedVersionError):
+        V.publish_version(tables, root, began_from=1)
+    monkeypatch.undo()
+    assert V.latest_version(spark, root) == 2
+    assert table_rows(V.read_version(spark, root, 1)["title"]) == table_rows(tables["title"])
+    assert V.read_version(spark, root)["title"].count() == 1
+    with pytest.raises(FileNotFoundError):
+        V.read_version(spark, root, 3)
