@@ -11,6 +11,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from snowform.llm import (
     bit_sliced, bpe_codec, decontaminate, extendible_shards, license_scan, quality_gam, shingle_join, token_files,
@@ -143,12 +144,24 @@ def test_longest_rule_decides(spark):
         (None, "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"), (None, "allow"), ("net/", "block")]
 
 
-def test_shards_stay_under_the_limit(docs):
-    rows = extendible_shards.assign_shards(docs, limit=5_000).collect()
-    assert len(rows) == docs.count()
-    assert all(r["shard_bytes"] <= 5_000 or r["shard_rows"] == 1 for r in rows)
-    shards = {r["shard"] for r in rows}
-    assert not any(a != b and b.startswith(a) for a in shards for b in shards)
+def test_shards_hold_all_rows_under_the_limit(spark, docs):
+    # rows that differ in their text only, a text beyond the limit, and a column named like the one added
+    more = spark.createDataFrame([(None, f"{n:04d}" * 300, "x", n, None) for n in range(12)] + [(7, "é" * 4000, "x", 0, None)], docs.schema)
+    rows = docs.unionByName(more).withColumn("_shard", F.lit(3))
+    folder = fresh_folder(spark, "shards-test")
+    manifest = {r["shard"]: (r["shard_rows"], r["shard_bytes"]) for r in extendible_shards.write_shards(rows, folder, limit=5_000).collect()}
+    assert all(size <= 5_000 or n == 1 for n, size in manifest.values())
+    assert not any(a != b and b.startswith(a) for a in manifest for b in manifest)
+    back = extendible_shards.read_shards(spark, folder, rows.schema)
+    key = lambda r: tuple(map(str, r))
+    assert sorted(back.drop("_shard").collect(), key=key) == sorted(rows.collect(), key=key)
+    held = {}
+    for r in back.select("_shard", "text").collect():
+        n, size = held.get(r["_shard"], (0, 0))
+        held[r["_shard"]] = (n + 1, size + len((r["text"] or "").encode()))
+    assert held == manifest
+    files = [len([f for f in os.listdir(f"{folder}/_shard=s{shard}") if f.endswith(".parquet")]) for shard in manifest]
+    assert set(files) == {1}
 
 
 def test_archives_store_equal_payloads_once(spark):
@@ -273,7 +286,7 @@ def test_licence_files_are_told_apart(name):
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     assert shingle_join.near_duplicate_classes(none).count() == 0
-    assert extendible_shards.assign_shards(none).count() == 0
+    assert extendible_shards.write_shards(none, fresh_folder(none.sparkSession, "no-shards")).count() == 0
     assert bpe_codec.encode(none, os.path.join(os.environ["TOKENIZER_DIR"], bpe_codec.RANK_FILE)).count() == 0
 
 
