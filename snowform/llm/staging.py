@@ -16,6 +16,8 @@ from snowform.session import fresh_folder
 
 #: Words whose hashes a Python process remembers, some 35 MB.
 KNOWN_WORDS = 200_000
+#: Has Spark delete the shuffle files of a query as soon as it ends.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,11 +28,18 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
     Later steps then read stable rows, and a lost executor costs no recomputation
-    of what stands before.
+    of what stands before.  Nothing needs the shuffle files of the write once the
+    table stands, so they go at once instead of filling the executors' disks.
     """
-    path = fresh_folder(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    before = spark.conf.get(CLEAN_SHUFFLES)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
