@@ -44,8 +44,8 @@ _SLICES = 16
 SHORT_SET, SHORT_SEGMENT = 32, 4
 #: Hashes by which a set can be dealt to segments.
 DEALS = 8
-#: Sets compared with each other by one task.
-BLOCK_SETS = 1000
+#: Shingles, on average, in a block of sets; one task compares two blocks.
+BLOCK_SHINGLES = 1 << 19
 #: Bits of the filter that keeps texts outside all clusters from being shuffled.
 FILTER_BITS = 1 << 23
 #: Words whose hashes a task remembers, some 35 MB.
@@ -218,7 +218,8 @@ def candidate_links(texts: DataFrame, common: np.ndarray, width: int, percent: i
             entries = np.concatenate(entries).view(np.int64)
             # equal entries within a slice are joined here, so a large group sends few rows
             first, order, links = _join_equal(entries, sets)
-            kept = order[first]
+            # rows of one set stay together, which compresses them better
+            kept = np.sort(order[first])
             yield _rows(entries[kept], sets[kept], np.full(len(kept), -1))
             yield _rows(links[:, 0], links[:, 0], links[:, 1])
         _word_hashes.clear()
@@ -296,12 +297,12 @@ def near_duplicate_classes(df: DataFrame, id_col: str = "doc_id", text_col: str
     rows = described.where("slice is null").drop("slice", "counts")
     classes = staged(
         rows.where("id is not null and size > 0").groupBy("set_a", "set_b")
-        .agg(F.min("id").alias("first"), F.count("*").alias("copies")), "classes")
+        .agg(F.min("id").alias("first"), F.min("size").alias("size"), F.count("*").alias("copies")), "classes")
 
     clusters = connected_components(candidate_links(texts, common, width, percent))
     clusters = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
     members = staged(
-        classes.join(clusters.withColumnRenamed("node", "set_a"), "set_a").select("set_a", "set_b", "first", "root"), "members")
+        classes.join(clusters.withColumnRenamed("node", "set_a"), "set_a").select("set_a", "set_b", "first", "size", "root"), "members")
     links = _exact_links(texts, members, width, percent)
 
     # a document with several rows stands for all of their sets
@@ -320,7 +321,7 @@ def near_duplicate_classes(df: DataFrame, id_col: str = "doc_id", text_col: str
 
 def _exact_links(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Compare all sets of a cluster; clusters of many sets are cut into blocks, compared two by two."""
-    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    sizes = members.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     dealt = (
         members.join(sizes, "root")
         .withColumn("block", F.pmod(F.xxhash64("set_a", "set_b"), F.col("blocks")).cast("int"))

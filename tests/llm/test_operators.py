@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -43,13 +44,21 @@ def docs(spark, texts):
     return spark.createDataFrame([(n, t, "clash", n, None) for n, t in enumerate(texts)], DOCS)
 
 
-@pytest.mark.parametrize("width,percent", [(4, 85), (5, 80)])
-def test_jaccard_classes_match_brute_force(docs, texts, width, percent):
-    sets = [shingle_join.shingle_set((t or "").encode(), width) for t in texts]
+def plain_shingles(text, width):
+    """Distinct word n-grams as tuples; a shorter text is one."""
+    words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").encode()
+    words = re.findall(rb"[^\x20\x09-\x0D]+", words)
+    return {tuple(words[k:k + width]) for k in range(max(1, len(words) - width + 1))} if words else set()
+
+
+@pytest.mark.parametrize("width,percent,block_shingles", [(4, 85, 1 << 19), (5, 80, 1 << 19), (5, 80, 500)])
+def test_jaccard_classes_match_brute_force(docs, texts, monkeypatch, width, percent, block_shingles):
+    monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", block_shingles)
+    sets = [plain_shingles(t, width) for t in texts]
     root = list(range(len(sets)))
     for b in range(len(sets)):
         for a in range(b):
-            both = len(np.intersect1d(sets[a], sets[b]))
+            both = len(sets[a] & sets[b])
             if both and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both) and root[a] != root[b]:
                 low, high = sorted((root[a], root[b]))
                 root = [low if r == high else r for r in root]
