@@ -341,9 +341,11 @@ def _exact_links(texts: DataFrame, members: DataFrame, width: int, percent: int)
         order = sorted(rows.values(), key=lambda r: (r[0], r[1]))
         left = len(order) if i == j else sum(r[0] == i for r in order)
         links = linked_pairs([r[2] for r in order], left, percent) if len(order) > 1 and 0 < left else []
+        found = pa.table({"a": pa.array([order[a][1] for a, _ in links], pa.int64()),
+                          "b": pa.array([order[b][1] for _, b in links], pa.int64())})
+        del rows, order, table
         give_back_memory()
-        return pa.table({"a": pa.array([order[a][1] for a, _ in links], pa.int64()),
-                         "b": pa.array([order[b][1] for _, b in links], pa.int64())})
+        return found
 
     return dealt.join(_only_members(texts, members), "id").groupBy("root", "i", "j").applyInArrow(compare, "a long, b long")
 
