@@ -27,8 +27,8 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 import xxhash
 import zstandard
@@ -57,12 +57,12 @@ def _encoding(path: str) -> tiktoken.Encoding:
 
 
 @lru_cache(maxsize=2)
-def _token_bytes(path: str) -> pa.Array:
+def _token_bytes(path: str) -> list[bytes]:
     ranks = read_ranks(path)
     table = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         table[rank] = token
-    return pa.array(table, pa.binary())
+    return table
 
 
 #: A space before a character that may be white space, or before nothing: the text is not cut there.
@@ -179,16 +179,11 @@ def encode(df: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
 
 def decode(ids: Column | str, ranks_path: str) -> Column:
     """The bytes that a column of id arrays stands for; a null array has none."""
-    @F.arrow_udf("binary")
-    def token_bytes(column: pa.Array) -> pa.Array:
-        column = column.fill_null([])
-        tokens = _token_bytes(ranks_path).take(column.flatten())
-        ends = pc.cumulative_sum(pc.list_value_length(column)).to_numpy(zero_copy_only=False)
-        starts = pa.array(np.append(0, ends), pa.int32())
-        joined = pc.binary_join(pa.ListArray.from_arrays(starts, tokens), b"")
-        del tokens
+    @F.pandas_udf("binary")
+    def token_bytes(column: pd.Series) -> pd.Series:
+        table = _token_bytes(ranks_path)
         give_back_memory()
-        return joined
+        return column.map(lambda row: b"" if row is None else b"".join(map(table.__getitem__, row.tolist())))
 
     return token_bytes(ids)
 
