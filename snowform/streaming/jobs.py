@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,16 +39,28 @@ from snowform.sources.feed import FEED_TABLE, REQUEST_TABLE, distinct_responses,
 from snowform.sources.http import ReplayTransport, Transport, holds_results, land_pages, read_responses, record_requests
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(f"{path}/*")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return False
+        raise
+    return True
+
+
 def _stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over ``path``: a folder, or ``folder/pattern`` naming files in it.
+    """A file stream over ``path``: a folder, a single file, or ``folder/pattern`` naming files in it.
 
-    New files arriving in the folder are picked up by later triggers.
+    A table may be one file or a folder of files, whatever its name ends with.  New
+    files arriving in the folder are picked up by later triggers.
     """
-    folder, _, pattern = path.rstrip("/").rpartition("/")
+    path = path.rstrip("/")
+    folder, _, pattern = path.rpartition("/")
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if pattern.endswith(".parquet") or any(ch in pattern for ch in "*?["):
+    if any(ch in pattern for ch in "*?[") or not _is_folder(spark, path):
         return reader.option("pathGlobFilter", pattern).parquet(folder)
     return reader.parquet(path)
 

@@ -45,6 +45,18 @@ def test_status_windows_count_late_rows_and_survive_a_repeated_trigger(spark, sc
     assert again.agg({"responses": "sum"}).first()[0] == 4
 
 
+def _in_files(spark, scratch, table):
+    """A copy of a small table as a folder of several files, named like a table of one file."""
+    root = f"{scratch}/{uuid.uuid4().hex}"
+    spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").repartition(3).write.parquet(f"{root}/{table}.parquet")
+    return root
+
+
+def test_status_windows_read_a_table_of_several_files(spark, scratch):
+    split = ST.response_status_windows(spark, _in_files(spark, scratch, "profile_pages"))
+    assert spark_rows(split) == spark_rows(ST.response_status_windows(spark, data_dir("sf0.001"))) != []
+
+
 def test_normalising_goes_on_after_bad_pages_in_several_batches(spark, scratch):
     root = f"{scratch}/{uuid.uuid4().hex}"
     empty = json.dumps({"results": []})
