@@ -57,6 +57,11 @@ def test_status_windows_read_a_table_of_several_files(spark, scratch):
     assert spark_rows(split) == spark_rows(ST.response_status_windows(spark, data_dir("sf0.001"))) != []
 
 
+def test_staging_reads_an_archive_of_several_files(spark, scratch):
+    split = ST.stream_archive_staging(spark, _in_files(spark, scratch, "profile_records"))
+    assert spark_rows(split) == spark_rows(ST.stream_archive_staging(spark, data_dir("sf0.001"))) != []
+
+
 def test_normalising_goes_on_after_bad_pages_in_several_batches(spark, scratch):
     root = f"{scratch}/{uuid.uuid4().hex}"
     empty = json.dumps({"results": []})
