@@ -62,6 +62,11 @@ def test_staging_reads_an_archive_of_several_files(spark, scratch):
     assert spark_rows(split) == spark_rows(ST.stream_archive_staging(spark, data_dir("sf0.001"))) != []
 
 
+def test_landing_reads_a_feed_of_several_files(spark, scratch):
+    split = ST.stream_land_responses(spark, _in_files(spark, scratch, "profile_pages"))
+    assert spark_rows(split) == spark_rows(ST.stream_land_responses(spark, data_dir("sf0.001"))) != []
+
+
 def test_normalising_goes_on_after_bad_pages_in_several_batches(spark, scratch):
     root = f"{scratch}/{uuid.uuid4().hex}"
     empty = json.dumps({"results": []})
