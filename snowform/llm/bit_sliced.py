@@ -169,7 +169,9 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 5, block_rows: int = BLO
                 columns = list(zip(*out)) or [(), (), ()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
-    found = indexed.join(bundles, ["size", "block"]).mapInArrow(answer, "query_id long, vec_id long, score long")
+    # every block meets all queries, which Spark's size estimate does not count: sent to every task whole, they would
+    # not fit the driver's memory
+    found = bundles.join(indexed.hint("merge"), ["size", "block"]).mapInArrow(answer, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

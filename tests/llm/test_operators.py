@@ -130,6 +130,13 @@ def test_top_k_matches_brute_force_with_ties(spark):
     assert got == want
 
 
+def test_queries_of_all_blocks_do_not_pass_through_the_driver(spark, capsys):
+    rows = spark.range(100).select("id", F.array("id", F.lit(1).cast("long")).alias("digits"))
+    bit_sliced.top_k(rows, rows, block_rows=10).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_large_components_give_exact_scores_or_an_error(spark):
     def best(x):
         df = spark.createDataFrame([(1, [x, 1.0]), (2, [1.0, 0.0]), (3, [-x, 2.0])], "id long, v array<double>")
