@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import duckdb
@@ -135,3 +136,12 @@ def test_merging_in_steps_keeps_ids_and_equals_one_catch_up(spark, scratch):
     assert users() == stepwise
     INC.append_daily_increments(spark, data_dir("sf0.001"), f"{scratch}/merged-at-once")
     assert stepwise == sorted(map(tuple, read_published(spark, f"{scratch}/merged-at-once", "user_table").collect()))
+
+
+def test_first_days_are_found_with_one_shuffle(spark, capsys):
+    early, late = dt.date(1969, 12, 31), dt.date(2026, 3, 2)
+    rows = [("a", late, 1), ("a", early, 9), ("a", early, 7), (None, late, 1 << 62), ("", late, 0), ("", late, 3)]
+    members = INC.increment_members(spark.createDataFrame(rows, "k string, landing_day date, seq long"), ["k"])
+    members.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in members.collect()} == {("a", early, 7), (None, late, 1 << 62), ("", late, 0)}
