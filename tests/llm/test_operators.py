@@ -18,6 +18,7 @@ from snowform.llm import (
     bit_sliced, bpe_codec, decontaminate, extendible_shards, license_scan, quality_gam, shingle_join, token_files,
     url_filter, warc_files,
 )
+from snowform.llm.staging import staged
 from snowform.session import fresh_folder
 
 DOCS = "doc_id long, text string, id string, block int, entry int"
@@ -335,3 +336,13 @@ def test_different_texts_that_share_an_id_stay(spark):
     rows = [(1, plain[0], 1), (1, plain[1], 2), (1, plain[0], 3), (None, plain[2], 4), (None, plain[2], 5), (2, plain[1], 6), (3, None, 7), (3, None, 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held int").coalesce(1)
     assert sorted(r["held"] for r in shingle_join.keep_one_of_each_class(spark, docs, "").collect()) == [1, 2, 4, 7]
+
+
+def test_staging_passes_long_texts_through_python_in_small_batches(spark):
+    """40 made-up texts of 1 MB each."""
+    def sizes(batches):
+        for batch in batches:
+            yield batch.select([]).from_pydict({"mb": [batch.nbytes >> 20]})
+
+    long = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    assert max(r["mb"] for r in staged(long.mapInArrow(sizes, "mb long"), "sizes").collect()) <= 8
