@@ -116,6 +116,15 @@ def test_many_merges_are_put_together(spark, scratch, monkeypatch):
     assert keyed_store.KeyedStore(spark, store.root, ["t"]).sizes() == store.sizes()
 
 
+def test_staged_members_are_joined_in_their_bucket(spark, scratch):
+    store = keyed_store.KeyedStore(spark, f"{scratch}/{uuid.uuid4().hex}", ["t"])
+    texts = store.staged(spark.createDataFrame([(b"a", "x"), (b"b", None)], "digest binary, text string"))
+    ids = spark.createDataFrame([(b"a", 1), (b"b", 2)], "digest binary, id int").repartition(store.buckets, "digest")
+    joined = texts.join(ids.hint("merge"), "digest")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1  # that of the ids
+    assert sorted(r["id"] for r in joined.collect()) == [1, 2]
+
+
 def test_results_written_last_count_whatever_the_trigger(spark, scratch):
     out = f"{scratch}/{uuid.uuid4().hex}"
     for epoch, value in ((0, 1), (7, 4), (0, 5)):
