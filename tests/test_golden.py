@@ -189,3 +189,18 @@ def test_leaf_under_null_parent_is_null(spark):
     flat = flatten_archive(archive_records(spark, [recs]))
     row = flat.where(F.col("pos") == 0).first()
     assert row["location_city"] is None and row["street_number"] is None
+
+
+def test_texts_stay_in_their_bucket_while_users_are_numbered(spark):
+    flat = flatten_archive(archive_records(spark, [golden()[:3], golden()[3:]]))
+    records = N.in_buckets(flat.unionByName(flat), "seq")  # each page landed twice
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        users = N.numbered_users(records)
+        plan = users._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1  # of the ids alone
+        assert table_rows(users.select("user_id", "name_first", "address_id")) == [
+            (row[0], row[1], row[-1]) for row in EXPECTED["user_table"]]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
