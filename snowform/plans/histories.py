@@ -117,6 +117,11 @@ def _users_by_country(tables: dict[str, DataFrame]) -> DataFrame:
         "country_id", "country", F.coalesce("users", F.lit(0)).alias("users"))
 
 
+def _all_but_users(df: DataFrame) -> DataFrame:
+    """Write a table that is read several times; users are read once, when they are published."""
+    return df if "user_id" in df.columns else N.checkpointed(df)
+
+
 def publish_versions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Publish the state of the archive at the end of each UTC month of landing as a version of its own.
 
@@ -125,14 +130,15 @@ def publish_versions(spark: SparkSession, root: str, out_root: str | None = None
     """
     out_root = out_root or fresh_folder(spark, "versions")
     month = F.trunc(utc_day("landed_at"), "month")
-    records = N.checkpointed(archive_flat(spark, root, extra=("landed_at",)).withColumn("month", month).drop("landed_at"))
+    # in buckets of seq, every version takes the texts of its users from where they lie
+    records = N.in_buckets(archive_flat(spark, root, extra=("landed_at",)).withColumn("month", month).drop("landed_at"), "seq")
     # one value for each month, so their number is bounded by the calendar
     months = sorted(r["month"] for r in records.where("month is not null").select("month").distinct().collect())
 
     began_from = first = latest_version(spark, out_root)
     for last in months:
         landed = records.where(F.col("month") <= F.lit(last)).drop("month")
-        began_from = publish_version(N.build_tables(landed, "full", stage=N.checkpointed), out_root, began_from)
+        began_from = publish_version(N.build_tables(landed, "full", stage=_all_but_users), out_root, began_from)
     if months:
         try:
             publish_version(read_version(spark, out_root, first + 1), out_root, first)
