@@ -23,6 +23,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 
@@ -41,6 +42,8 @@ from snowform.llm.staging import blocks_for, give_back_memory, read_table, shuff
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text dealt to one block.
 BLOCK_BYTES = 12 << 20
+#: Texts of a block whose ids are put together at a time.
+TEXTS_AT_ONCE = 500
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -99,7 +102,7 @@ def _unpack(data: bytes) -> list[bytes]:
     return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
-def _words_by_part(texts: list[bytes], parts: int) -> list[list[bytes]]:
+def _words_by_part(texts: Iterable[bytes], parts: int) -> list[list[bytes]]:
     """Distinct words in the order of their bytes, dealt to the partitions of the shuffle by word."""
     dealt: list[list[bytes]] = [[] for _ in range(parts)]
     for word in sorted(set(chain.from_iterable(map(split_words, texts)))):
@@ -159,17 +162,22 @@ def encode(df: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
     )
 
     def reassemble(key: tuple[pa.Scalar, ...], left: pa.Table, right: pa.Table) -> pa.Table:
-        rows = [zstandard.decompress(t) for t in left["packed"].to_pylist()]
-        words = _words_by_part(rows, parts)
+        rows = left["packed"].to_pylist()
+        words = _words_by_part(map(zstandard.decompress, rows), parts)
         ids = {}
         for part, found in zip(right["part"].to_pylist(), right["merged"].to_pylist()):
             ids.update(zip(words[part], _unpack(found)))
-        joined = [b"".join(map(ids.__getitem__, split_words(t))) for t in rows]
-        ends = np.cumsum([0, *map(len, joined)]) // 4
-        values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(joined))])
+            words[part] = []
+        chunks = []
+        for first in range(0, len(rows), TEXTS_AT_ONCE):  # so that few texts are held unpacked
+            texts = map(zstandard.decompress, rows[first:first + TEXTS_AT_ONCE])
+            joined = [b"".join(map(ids.__getitem__, split_words(t))) for t in texts]
+            ends = np.cumsum([0, *map(len, joined)]) // 4
+            values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(joined))])
+            chunks.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values))
         del rows, words, ids, joined
         give_back_memory()
-        return pa.table({"id": left["id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)})
+        return pa.table({"id": left["id"], "ids": pa.chunked_array(chunks, pa.list_(pa.int32()))})
 
     return (
         packed.groupBy("block").cogroup(merged.groupBy("block"))

@@ -95,6 +95,13 @@ def test_of_copies_the_smallest_id_stays_even_where_ids_repeat(spark):
     assert sorted(r["place"] for r in shingle_join.keep_one_of_each_class(spark, df, "").collect()) == [2, 4, 5, 6]
 
 
+def test_a_block_of_many_short_texts_keeps_each_with_its_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe_codec.RANK_FILE)
+    rows = [(n, f"text {n} of many" if n % 7 else None) for n in range(2 * bpe_codec.TEXTS_AT_ONCE + 100)]
+    coded = bpe_codec.encode(spark.createDataFrame(rows, "doc_id long, text string"), path)
+    assert dict(map(tuple, coded.collect())) == {n: bpe_codec._encoding(path).encode_ordinary(t or "") for n, t in rows}
+
+
 def test_ids_equal_the_tokenizers_and_decode_to_the_text(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe_codec.RANK_FILE)
     encoding = bpe_codec._encoding(path)
