@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowform.llm.staging import blocks_for, read_table, staged, text_bytes, text_parts
+from snowform.llm.staging import blocks_for, read_table, staged, text_bytes, text_parts, without_keys
 
 WINDOW, STEP = 40, 20
 PASSAGE, PASSAGE_STEP = 20, 10
@@ -294,4 +294,4 @@ def keep_clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> D
     name = F.coalesce(F.col("doc_id").cast("string"), F.md5(F.col("text").cast("binary")))
     matches = benchmark_matches(docs.select(name.alias("name"), "text"), read_table(spark, folder, "benchmark"), id_col="name")
     held = staged(matches.select(F.col("name").alias("held")).distinct(), "held")
-    return docs.join(held, name == held["held"], "left_anti")
+    return without_keys(docs, name, held)

@@ -34,7 +34,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowform.llm.components import connected_components
-from snowform.llm.staging import give_back_memory, read_table, shuffle_partitions, staged, text_bytes, text_parts
+from snowform.llm.staging import (
+    give_back_memory, read_table, shuffle_partitions, staged, text_bytes, text_parts, with_possible, without_keys,
+)
 
 #: Counters, by hash, of the sets that hold a shingle.
 COUNTERS = 1 << 20
@@ -46,8 +48,6 @@ SHORT_SET, SHORT_SEGMENT = 32, 4
 DEALS = 8
 #: Shingles, on average, in a block of sets; one task compares two blocks.
 BLOCK_SHINGLES = 1 << 19
-#: Bits of the filter that keeps texts outside all clusters from being shuffled.
-FILTER_BITS = 1 << 23
 #: Words whose hashes a task remembers, some 35 MB.
 KNOWN_WORDS = 200_000
 _U = np.uint64
@@ -351,23 +351,9 @@ def _exact_links(texts: DataFrame, members: DataFrame, width: int, percent: int)
 
 
 def _only_members(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """Leave out most texts that are in no cluster, before texts are shuffled.
-
-    The filter is one bit for each of ``FILTER_BITS`` hashes of an id, so its size is fixed.
-    """
-    place = F.pmod(F.xxhash64(F.col("id")), F.lit(FILTER_BITS))
-    bits = (
-        members.select(F.col("first").alias("id")).select(place.alias("place"))
-        .groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    )
-    at = F.bitmap_bit_position("place")
-    byte = F.conv(F.hex(F.expr("substring(bits, cast(bitmap_bit_position(place) div 8 as int) + 1, 1)")), 16, 10).cast("int")
-    return (
-        texts.withColumn("place", place).withColumn("bucket", F.bitmap_bucket_number("place"))
-        .join(F.broadcast(bits), "bucket")
-        .where(byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) != 0)
-        .select("id", "text")
-    )
+    """Leave out most texts that are in no cluster, before texts are shuffled."""
+    named = texts.select(F.col("id").alias("key"), "text")
+    return with_possible(named, members.select(F.col("first").alias("key"))).where("possible").select(F.col("key").alias("id"), "text")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,13 +369,17 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) ->
     """
     if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
         classes = staged(near_duplicate_classes(docs), "duplicates")
-        return docs.join(classes.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+        return without_keys(docs, F.col("doc_id"), classes.where("component_id <> doc_id").select("doc_id"))
     place = "place"
     while place in docs.columns:
         place += "_"
     placed = staged(docs.withColumn(place, F.monotonically_increasing_id()), "placed")
     classes = staged(near_duplicate_classes(placed, id_col=place), "duplicates")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", place))
-    kept = placed.select(place, "doc_id").join(classes, place).groupBy("component_id").agg(first.alias("first"))
+    rows = placed.select(place, "doc_id").join(classes, place)
+    kept = rows.groupBy("component_id").agg(first.alias("first")).select(f"first.{place}")
+    repeats = staged(rows.select(place).join(kept, place, "left_anti"), "repeats")
     # texts without words are in classes of their own
-    return placed.join(kept.select(f"first.{place}"), place, "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    wordless = placed.where(~has_words).dropDuplicates(["doc_id", "text"])
+    return without_keys(placed.where(has_words), F.col(place), repeats).unionByName(wordless).select(docs.columns)

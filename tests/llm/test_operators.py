@@ -345,6 +345,28 @@ def test_different_texts_that_share_an_id_stay(spark):
     assert sorted(r["held"] for r in shingle_join.keep_one_of_each_class(spark, docs, "").collect()) == [1, 2, 4, 7]
 
 
+@pytest.mark.parametrize("first_id", [0, None])
+def test_texts_that_stay_are_not_shuffled(spark, first_id):
+    """However many rows go, the others keep their partition."""
+    item = " ".join(f"item{n}" for n in range(20))
+    plain = [" ".join(f"w{n}x{k}" for k in range(30)) for n in range(60)]
+    rows = [(n or first_id, t) for n, t in enumerate([*plain, *plain[:20], *(f"{t} {item}" for t in plain[:20])])]
+    folder = fresh_folder(spark, "stay-test")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = staged(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "stay")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for stage, stay in ((shingle_join.keep_one_of_each_class, 80), (decontaminate.keep_clean_documents, 80)):
+            parts = [r[0] for r in stage(spark, docs, folder).select(F.spark_partition_id()).collect()]
+            assert len(parts) == stay and len(set(parts)) == 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_staging_passes_long_texts_through_python_in_small_batches(spark):
     """40 made-up texts of 1 MB each."""
     def sizes(batches):
