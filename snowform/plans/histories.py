Find first sightings once for all versions (publish_versions)

Symptom: Every version read the texts of all records six times, and hashed them again to number its users.
Evidence: Over 65,313 records, publish_versions read 4,598,993 rows, shuffled 44 MB and took 35.0 s of JVM CPU, and was stopped for 1,518 MB of driver memory just before it ended.
Fix: Where users, cities, genders and titles first occur in each month is written once; a version finds its members there and reads the records' texts only for its addresses and its users. The versions are counted in one query instead of one each, and addresses are written once.
Effect: at 1 GB of input CPU 2575 -> 1947 s, shuffle 5.04 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 8.32 -> 7.43 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 537 -> 471 MB; at 6 GB of input CPU 9002 -> 6088 s, shuffle 30.77 -> 24.84 GB, spill 0.00 -> 0.00 GB, read 46.01 -> 36.93 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 738 -> 873 MB; with hot keys, at 1 GB of input CPU 2620 -> 1830 s, shuffle 5.04 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 7.43 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 537 -> 471 MB.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -109,17 +111,24 @@ def map_ids_across_refreshes(
 
 
 def _users_by_country(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every country of a table set with the number of users that live there."""
-    users = tables["user_table"].groupBy("address_id").agg(F.count("*").alias("users"))
+    """Every country of each ``version`` in a table set with the number of users that live there."""
+    users = tables["user_table"].groupBy("version", "address_id").agg(F.count("*").alias("users"))
     for level, parent in (("address", "city_id"), ("city", "state_id"), ("state", "country_id")):
-        users = users.join(tables[level].select(f"{level}_id", parent), f"{level}_id").groupBy(parent).agg(F.sum("users").alias("users"))
-    return tables["country"].join(users, "country_id", "left").select(
-        "country_id", "country", F.coalesce("users", F.lit(0)).alias("users"))
+        parents = tables[level].select("version", f"{level}_id", parent)
+        users = users.join(parents, ["version", f"{level}_id"]).groupBy("version", parent).agg(F.sum("users").alias("users"))
+    return tables["country"].join(users, ["version", "country_id"], "left").select(
+        "version", "country_id", "country", F.coalesce("users", F.lit(0)).alias("users"))
 
 
-def _all_but_users(df: DataFrame) -> DataFrame:
-    """Write a table that is read several times; users are read once, when they are published."""
-    return df if "user_id" in df.columns else N.checkpointed(df)
+def _read_versions(spark: SparkSession, root: str, versions: Sequence[int]) -> dict[str, DataFrame]:
+    """The tables of several versions, each with its ``version``."""
+    sets = [{t: df.withColumn("version", F.lit(v)) for t, df in read_version(spark, root, v).items()} for v in versions]
+    return {t: reduce(DataFrame.unionByName, [s[t] for s in sets]) for t in sets[0]}
+
+
+def _places_above_addresses(df: DataFrame) -> DataFrame:
+    """Write a table that is read several times; addresses and users are read once, when they are published."""
+    return df if "address_id" in df.columns else N.checkpointed(df)
 
 
 def publish_versions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -131,14 +140,17 @@ def publish_versions(spark: SparkSession, root: str, out_root: str | None = None
     out_root = out_root or fresh_folder(spark, "versions")
     month = F.trunc(utc_day("landed_at"), "month")
     # in buckets of seq, every version takes the texts of its users from where they lie
-    records = N.in_buckets(archive_flat(spark, root, extra=("landed_at",)).withColumn("month", month).drop("landed_at"), "seq")
+    records = N.in_buckets(
+        archive_flat(spark, root, extra=("landed_at",)).withColumn("month", month).drop("landed_at"), "seq", sorted_by="month")
+    seen = N.sightings(records, by="month")
     # one value for each month, so their number is bounded by the calendar
-    months = sorted(r["month"] for r in records.where("month is not null").select("month").distinct().collect())
+    months = sorted(r["month"] for r in seen.attributes.where("month is not null").select("month").distinct().collect())
 
     began_from = first = latest_version(spark, out_root)
     for last in months:
-        landed = records.where(F.col("month") <= F.lit(last)).drop("month")
-        began_from = publish_version(N.build_tables(landed, "full", stage=_all_but_users), out_root, began_from)
+        landed = F.col("month") <= F.lit(last)
+        tables = N.build_tables(records.where(landed), "full", stage=_places_above_addresses, seen=seen.where(landed))
+        began_from = publish_version(tables, out_root, began_from)
     if months:
         try:
             publish_version(read_version(spark, out_root, first + 1), out_root, first)
@@ -146,8 +158,6 @@ def publish_versions(spark: SparkSession, root: str, out_root: str | None = None
             pass
         else:
             raise RuntimeError("an outdated publisher was let through")
-    result = spark.createDataFrame([], "version int, country_id int, country string, users bigint")
-    for version in range(first + 1, began_from + 1):
-        counted = _users_by_country(read_version(spark, out_root, version))
-        result = result.unionByName(counted.withColumn("version", F.lit(version)))
-    return result
+    if not months:
+        return spark.createDataFrame([], "version int, country_id int, country string, users bigint")
+    return _users_by_country(_read_versions(spark, out_root, range(first + 1, began_from + 1)))

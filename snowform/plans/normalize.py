@@ -15,10 +15,10 @@ size and broadcasts them instead of shuffling users by a handful of values.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snowform.functions.columns import cut_date, int32_or_null
@@ -92,10 +92,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def in_buckets(df: DataFrame, column: str) -> DataFrame:
+def in_buckets(df: DataFrame, column: str, sorted_by: str | None = None) -> DataFrame:
     """Write ``df`` in buckets of ``column``, so that joins and groups by it do not move the rows again."""
     spark = df.sparkSession
-    return scratch_table(df, column, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return scratch_table(df, column, int(spark.conf.get("spark.sql.shuffle.partitions")), sorted_by)
 
 
 def user_members(flat: DataFrame, order_col: str = "seq") -> DataFrame:
@@ -127,28 +127,62 @@ def _key_places(members: DataFrame, numbered: DataFrame, stage: Stage) -> dict[s
     return {"country": country, "state": state, "city": city, "address": address}
 
 
-def number_users(flat: DataFrame, order_col: str = "seq") -> DataFrame:
+def user_keys(flat: DataFrame, order_col: str = "seq", by: Sequence[str] = ()) -> DataFrame:
+    """Digests of user and address of every record, with its place in the order and the columns ``by``.
+
+    Keys travel as the first 16 bytes of their digests.
+    """
+    user, address = (F.substring(key_digest(key), 1, 16) for key in (USER_KEY_FULL, ADDRESS.key))
+    return flat.select(F.col(order_col).alias("first_seq"), user.alias("_user"), address.alias("_address"), *by)
+
+
+@dataclass
+class Sightings:
+    """Where users, cities, genders and titles first occur in each part of the records.
+
+    Several builds over some of the parts find their members here instead of
+    reading and hashing the records' texts again.
+    """
+
+    users: DataFrame
+    cities: DataFrame
+    attributes: DataFrame
+
+    def where(self, condition: Column) -> Sightings:
+        """The sightings in the parts for which ``condition`` holds."""
+        return Sightings(self.users.where(condition), self.cities.where(condition), self.attributes.where(condition))
+
+
+def sightings(flat: DataFrame, by: str, order_col: str = "seq") -> Sightings:
+    """Write where members first occur for each value of the column ``by``."""
+    return Sightings(
+        users=in_buckets(user_keys(flat, order_col, [by]), "_address", sorted_by=by),
+        cities=checkpointed(first_seen(flat, [*CITY.key, by], order_col)),
+        attributes=checkpointed(first_seen(flat, [*GENDER.key, *TITLE.key, by], order_col)),
+    )
+
+
+def number_users(keys: DataFrame) -> DataFrame:
     """``user_id`` and ``address_id`` of every user, with where the user (``first_seq``) and its address first occur.
 
-    Keys travel as the first 16 bytes of their digests.  All users of an address
+    ``keys`` are ``user_keys``, dealt out by address.  All users of an address
     meet in one task, as a few bytes each.
     """
-    user, address = (F.substring(key_digest(key), 1, 16) for key in (USER_KEY_FULL, ADDRESS.key))
-    keys = flat.select(F.col(order_col).alias("first_seq"), user.alias("_user"), address.alias("_address"))
-    users = keys.repartition("_address").groupBy("_address", "_user").agg(F.min("first_seq").alias("first_seq"))
+    users = keys.groupBy("_address", "_user").agg(F.min("first_seq").alias("first_seq"))
     addresses = users.groupBy("_address").agg(F.min("first_seq").alias("address_seq"))
     places = checkpointed(users.join(addresses, "_address").select("first_seq", "address_seq"))
     address_ids = dense_ids(places.where("first_seq = address_seq").select("address_seq"), ADDRESS.id_col, "address_seq")
     return checkpointed(dense_ids(places, "user_id").join(address_ids, "address_seq"))
 
 
-def numbered_users(flat: DataFrame, order_col: str = "seq") -> DataFrame:
+def numbered_users(flat: DataFrame, order_col: str = "seq", seen: Sightings | None = None) -> DataFrame:
     """Users distinct on all 17 fields, with what ``number_users`` gives.
 
     Copies of a record share their place in the order, so one of them is kept.
     """
+    keys = seen.users if seen else user_keys(flat, order_col).repartition("_address")
     texts = flat.select(F.col(order_col).alias("first_seq"), *FLAT_FIELDS)
-    return texts.join(number_users(flat, order_col), "first_seq").dropDuplicates(["first_seq"])
+    return texts.join(number_users(keys), "first_seq").dropDuplicates(["first_seq"])
 
 
 def key_attributes(flat: DataFrame, order_col: str = "seq") -> dict[str, DataFrame]:
@@ -187,13 +221,18 @@ def key_users(
 
 
 def key_all(
-    flat: DataFrame, address_match: str = "full", order_col: str = "seq", stage: Stage = _same
+    flat: DataFrame, address_match: str = "full", order_col: str = "seq", stage: Stage = _same,
+    seen: Sightings | None = None,
 ) -> KeyedTables:
-    """Keyed members of all seven tables from one flat input, parents first."""
+    """Keyed members of all seven tables from one flat input, parents first.
+
+    ``seen`` are the sightings of ``flat`` if they are known already.
+    """
     if address_match == "full":
-        users = stage(numbered_users(flat, order_col))
+        users = stage(numbered_users(flat, order_col, seen))
         address = users.where("first_seq = address_seq").select(ADDRESS.id_col, *ADDRESS.key, "first_seq")
-        loc, attrs = _key_places(address, address, stage), key_attributes(flat, order_col)
+        loc = _key_places(seen.cities if seen else address, address, stage)
+        attrs = key_attributes(seen.attributes, "first_seq") if seen else key_attributes(flat, order_col)
         users = lookup_id(users.drop("address_seq"), attrs["gender"], GENDER.key, GENDER.id_col)
         users = lookup_id(users, attrs["title"], TITLE.key, TITLE.id_col)
         return KeyedTables(users=users, address_match=address_match, **loc, **attrs)
@@ -205,10 +244,11 @@ def key_all(
 
 
 def build_tables(
-    flat: DataFrame, address_match: str = "full", order_col: str = "seq", stage: Stage = _same
+    flat: DataFrame, address_match: str = "full", order_col: str = "seq", stage: Stage = _same,
+    seen: Sightings | None = None,
 ) -> dict[str, DataFrame]:
     """The seven published tables, keyed from one flat input."""
-    return key_all(flat, address_match, order_col, stage).outputs()
+    return key_all(flat, address_match, order_col, stage, seen).outputs()
 
 
 # Output projections -------------------------------------------------------

@@ -37,20 +37,25 @@ def key_digest(key: Sequence[str]) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*key)), 256))
 
 
-def point_at(spark: SparkSession, path: str, name: str, columns: str, bucketed_by: str | None, buckets: int) -> str:
+def point_at(spark: SparkSession, path: str, name: str, columns: str, bucketed_by: str | None, buckets: int,
+             sorted_by: str | None = None) -> str:
     """Name of a table in the session catalog, which only points at its folder."""
     table = f"{name}_{sha256(path.encode()).hexdigest()[:16]}"
-    clustered = f"CLUSTERED BY ({bucketed_by}) INTO {buckets} BUCKETS" if bucketed_by else ""
+    order = f"SORTED BY ({sorted_by})" if sorted_by else ""
+    clustered = f"CLUSTERED BY ({bucketed_by}) {order} INTO {buckets} BUCKETS" if bucketed_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet OPTIONS (compression 'zstd') "
               f"{clustered} LOCATION '{path}'")
     return table
 
 
-def scratch_table(rows: DataFrame, column: str, buckets: int) -> DataFrame:
-    """Write ``rows`` to scratch in buckets of ``column``, so that joins by it do not move them."""
+def scratch_table(rows: DataFrame, column: str, buckets: int, sorted_by: str | None = None) -> DataFrame:
+    """Write ``rows`` to scratch in buckets of ``column``, so that joins by it do not move them.
+
+    Reads of a range of ``sorted_by`` skip the other parts of each bucket.
+    """
     spark = rows.sparkSession
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    table = point_at(spark, fresh_folder(spark, "stage"), "stage", columns, column, buckets)
+    table = point_at(spark, fresh_folder(spark, "stage"), "stage", columns, column, buckets, sorted_by)
     rows.repartition(buckets, column).write.insertInto(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)

@@ -204,3 +204,20 @@ def test_texts_stay_in_their_bucket_while_users_are_numbered(spark):
             (row[0], row[1], row[-1]) for row in EXPECTED["user_table"]]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_builds_over_parts_of_the_records_share_their_sightings(spark):
+    recs = golden()
+    recs[1]["name"]["title"] = recs[1]["location"]["city"] = None
+    recs[3]["gender"] = recs[3]["location"]["state"] = ""
+    flat = flatten_archive(archive_records(spark, [recs[:3], recs[3:]]))
+    part = F.expr("CASE WHEN page_id = 1 THEN 2 WHEN pos < 2 THEN 1 END")  # later pages came first, one record at no time
+    records = N.in_buckets(flat.unionByName(flat).withColumn("part", part), "seq", sorted_by="part")
+    seen = N.sightings(records, by="part")
+    for last in (0, 1, 2):
+        came = F.col("part") <= last
+        alone = N.build_tables(records.where(came), "full")
+        shared = N.build_tables(records.where(came), "full", seen=seen.where(came))
+        assert {t: table_rows(df) for t, df in shared.items()} == {t: table_rows(df) for t, df in alone.items()}
+    keys = seen.users.groupBy("_address", "_user").agg(F.min("first_seq"))
+    assert "Exchange" not in keys._jdf.queryExecution().executedPlan().toString()
